@@ -45,17 +45,37 @@ def type_payments(raw: DataFrame) -> DataFrame:
     ).select(*STAGED_PAYMENT_COLUMNS)
 
 
+def version_preference() -> list:
+    """Which of two rows of one payment version wins: latest created_at, greatest file, smallest values."""
+    order = [F.col("created_at").desc_nulls_last(), F.col("gcs_uri").desc_nulls_last()]
+    return order + [F.col(c).asc_nulls_first() for c in _VERSION_TIEBREAK]
+
+
 def dedup_payment_versions(typed: DataFrame) -> DataFrame:
     """One row per (payment_id, updated_at); redeliveries collapse, versions stay."""
-    order = [F.col("created_at").desc_nulls_last(), F.col("gcs_uri").desc_nulls_last()]
-    order += [F.col(c).asc_nulls_first() for c in _VERSION_TIEBREAK]
-    return first_per_key(typed, ["payment_id", "updated_at"], order)
+    return first_per_key(typed, ["payment_id", "updated_at"], version_preference())
+
+
+def typed_payment_versions(raw: DataFrame) -> DataFrame:
+    """Typed rows that can be versions: a payment id and a valid updated_at."""
+    return type_payments(raw).where(F.col("payment_id").isNotNull() & F.col("updated_at").isNotNull())
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:
     """Typed, deduplicated payment versions keyed by (payment_id, updated_at)."""
-    typed = type_payments(raw).where(F.col("payment_id").isNotNull() & F.col("updated_at").isNotNull())
-    return dedup_payment_versions(typed)
+    return dedup_payment_versions(typed_payment_versions(raw))
+
+
+def latest_payment_versions(typed: DataFrame, cutoff=None) -> DataFrame:
+    """The newest version of each payment (before ``cutoff``) in a single top-1 pass.
+
+    Equal to deduplicating versions and then taking the greatest updated_at,
+    but with one shuffle instead of two: the version preference simply
+    follows updated_at in the same ordering.
+    """
+    if cutoff is not None:
+        typed = typed.where(F.col("updated_at") < cutoff)
+    return first_per_key(typed, ["payment_id"], [F.col("updated_at").desc(), *version_preference()])
 
 
 def payment_parse_failures(raw: DataFrame) -> DataFrame:

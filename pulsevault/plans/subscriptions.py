@@ -19,8 +19,15 @@ from pulsevault.operators.dedup import latest_per_key
 from pulsevault.operators.history import OPEN_END_DATE
 from pulsevault.operators.joins import in_interval, join_dimension
 from pulsevault.plans.providers import conform_providers
-from pulsevault.plans.staging import stage_crm_providers, stage_payments, stage_programs, stage_providers
-from pulsevault.plans.vault import payment_fact_as_of
+from pulsevault.plans.staging import (
+    latest_payment_versions,
+    stage_crm_providers,
+    stage_payments,
+    stage_programs,
+    stage_providers,
+    typed_payment_versions,
+)
+from pulsevault.plans.vault import to_fact_columns
 from pulsevault.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-07-01"
@@ -199,13 +206,22 @@ class SubscriptionInputs:
         self.crm = stage_crm_providers(read_table(spark, tables_dir, "crm_providers_raw"))
         self.programs = stage_programs(read_table(spark, tables_dir, "order_types_raw"))
         self._payments = None
+        self._typed = None
 
     @property
     def payments(self) -> DataFrame:
+        """Staged payment versions."""
         if self._payments is None:
             self._payments = stage_payments(read_table(self.spark, self.tables_dir, "payments_raw"))
         return self._payments
 
+    @property
+    def typed_payments(self) -> DataFrame:
+        """Typed payment rows before version deduplication."""
+        if self._typed is None:
+            self._typed = typed_payment_versions(read_table(self.spark, self.tables_dir, "payments_raw"))
+        return self._typed
+
     def conformed(self, before: str | None = None) -> DataFrame:
         bound = as_midnight(before) if before is not None else None
         return conform_providers(self.export, self.crm, bound)
@@ -217,7 +233,9 @@ class SubscriptionInputs:
         return subscription_cycles(self.crm_rows(as_of), self.programs, as_of)
 
     def fact(self, cutoff: str | None = None) -> DataFrame:
-        return payment_fact_as_of(self.payments, as_midnight(cutoff) if cutoff else None)
+        """The payment fact: each payment's newest version (before ``cutoff``)."""
+        latest = latest_payment_versions(self.typed_payments, as_midnight(cutoff) if cutoff else None)
+        return to_fact_columns(latest)
 
 
 def subscription_cycles_from_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

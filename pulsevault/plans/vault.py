@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsevault.functions.hashing import hash_diff, hash_key
 from pulsevault.operators.dedup import latest_per_key
 from pulsevault.operators.history import close_intervals, keep_changes
-from pulsevault.plans.staging import stage_payments, stage_providers
+from pulsevault.plans.staging import latest_payment_versions, stage_payments, stage_providers, typed_payment_versions
 from pulsevault.sources.tables import read_table
 
 RECORD_SOURCE = "pharmacy_feed/payments"
@@ -184,10 +184,10 @@ def payment_fact_as_of(staged: DataFrame, cutoff: Column | str | None = None) ->
     Versions at or after the cutoff are filtered before the top-1 step, so
     later changes can never leak into point-in-time features.
     """
+    bound = None
     if cutoff is not None:
         bound = F.to_timestamp(F.lit(cutoff)) if isinstance(cutoff, str) else cutoff
-        staged = staged.where(F.col("updated_at") < bound)
-    return to_fact_columns(latest_per_key(staged, ["payment_id"], ["updated_at"]))
+    return to_fact_columns(latest_payment_versions(staged, bound))
 
 
 # Entry points over a folder of raw tables.
@@ -231,4 +231,10 @@ def current_payment_financials_from_tables(spark: SparkSession, tables_dir: str)
 
 def payment_fact_as_of_from_tables(spark: SparkSession, tables_dir: str,
                                    cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
-    return payment_fact_as_of(_staged(spark, tables_dir), cutoff)
+    typed = typed_payment_versions(read_table(spark, tables_dir, "payments_raw"))
+    return payment_fact_as_of(typed, cutoff)
+
+
+def payment_fact_from_vault_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current payment fact assembled from hub, current satellites and current links."""
+    return payment_fact_from_vault(_staged(spark, tables_dir))
