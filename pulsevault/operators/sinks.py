@@ -29,3 +29,55 @@ def read_back(spark: SparkSession, path: str, like: DataFrame | None = None) ->
     if like is None:
         return spark.read.parquet(path)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+class VersionedTable:
+    """A Parquet table kept as numbered, immutable versions under one folder.
+
+    A merge never overwrites the files it reads: it writes version n + 1 and
+    readers move on once that version's ``_SUCCESS`` marker exists. Writing a
+    version that already completed is skipped, so a retried micro-batch or
+    a rerun job commits nothing twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        from pulsevault.sources import fs
+
+        done = []
+        for name in fs.list_dirs(self.spark, self.root):
+            if name.startswith("v=") and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                done.append(int(name[2:]))
+        return sorted(done)
+
+    def latest_version(self) -> int | None:
+        v = self._versions()
+        return v[-1] if v else None
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def current(self, like: DataFrame | None = None) -> DataFrame | None:
+        v = self.latest_version()
+        if v is None:
+            return None
+        return read_back(self.spark, self.path(v), like)
+
+    def has_version(self, version: int) -> bool:
+        return version in self._versions()
+
+    def commit(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``df`` as ``version`` (default: next) unless that version is already complete."""
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        path = self.path(version)
+        if not self.has_version(version):
+            writer = df.write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+        return read_back(self.spark, path, df)
