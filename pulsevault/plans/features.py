@@ -21,7 +21,8 @@ from pulsevault.plans.subscriptions import CHURN_OUTCOMES, SubscriptionInputs, a
 from pulsevault.sources.tables import read_table
 
 DEFAULT_SNAPSHOT = "2026-01-01"
-ZERO_MONEY = F.lit(0).cast("decimal(38,9)")
+def zero_money():
+    return F.lit(0).cast("decimal(38,9)")
 
 
 class FeatureBase:
@@ -57,7 +58,7 @@ def _count_if(cond: Column) -> Column:
 
 
 def _sum_money(c: Column) -> Column:
-    return F.coalesce(F.sum(c).cast("decimal(38,9)"), ZERO_MONEY)
+    return F.coalesce(F.sum(c).cast("decimal(38,9)"), zero_money())
 
 
 def _ratio(num: str, den: str) -> Column:
@@ -128,7 +129,7 @@ def features_previous_cycle(b: FeatureBase) -> DataFrame:
         "provider_id", prior_n.alias("prior_churn_events_count"), (prior_n > 0).alias("has_prior_churn"),
         has_prev.alias("has_previous_cycle"),
         "previous_cycle_length_months",
-        F.when(F.col("cycle_number").isNotNull(), F.coalesce(F.col("prev_profit").cast("decimal(38,9)"), ZERO_MONEY))
+        F.when(F.col("cycle_number").isNotNull(), F.coalesce(F.col("prev_profit").cast("decimal(38,9)"), zero_money()))
         .alias("previous_cycle_profit_total"),
         "previous_cycle_churned")
 
@@ -152,7 +153,7 @@ _TOTAL_ZEROS = ("rev", "profit", "copay", "insurance", "refund_amount")
 
 def features_lifetime(b: FeatureBase) -> DataFrame:
     t = b.population.join(_payment_totals(b.payments, "lifetime"), "provider_id", "left")
-    t = _fill(t, {**{c: ZERO_MONEY for c in _TOTAL_ZEROS},
+    t = _fill(t, {**{c: zero_money() for c in _TOTAL_ZEROS},
                   **{c: F.lit(0).cast("bigint") for c in ("lifetime_orders_count", "lifetime_payments_count",
                                                           "refund_count")}})
     return t.select(
@@ -169,7 +170,7 @@ def features_cycle_payments(b: FeatureBase) -> DataFrame:
     cur = b.current.select("provider_id", "cycle_number")
     in_cur = b.assigned().join(cur, ["provider_id", "cycle_number"], "inner")
     t = b.population.join(_payment_totals(in_cur, "cycle"), "provider_id", "left")
-    t = _fill(t, {**{c: ZERO_MONEY for c in _TOTAL_ZEROS},
+    t = _fill(t, {**{c: zero_money() for c in _TOTAL_ZEROS},
                   **{c: F.lit(0).cast("bigint") for c in ("cycle_orders_count", "cycle_payments_count",
                                                           "refund_count")}})
     return t.select(
@@ -238,8 +239,8 @@ def features_recent_windows(b: FeatureBase) -> DataFrame:
     names = [a for a in (f"payments_{n}d_count" for n in (30, 60, 90))]
     t = b.population.join(b.payments.groupBy("provider_id").agg(*aggs), "provider_id", "left")
     zeros = {c: F.lit(0).cast("bigint") for c in names + ["refunds_90d_count"]}
-    zeros.update({f"{k}_{n}d_total": ZERO_MONEY for k in ("revenue", "profit") for n in (30, 60, 90)})
-    zeros["refunds_90d_amount"] = ZERO_MONEY
+    zeros.update({f"{k}_{n}d_total": zero_money() for k in ("revenue", "profit") for n in (30, 60, 90)})
+    zeros["refunds_90d_amount"] = zero_money()
     return _fill(t, zeros).select(
         "provider_id", *names, *[f"revenue_{n}d_total" for n in (30, 60, 90)],
         *[f"profit_{n}d_total" for n in (30, 60, 90)], "refunds_90d_count", "refunds_90d_amount")
@@ -261,7 +262,7 @@ def features_trend(b: FeatureBase) -> DataFrame:
         F.count_if(last(F.col("order_date"))).alias("ord_last"),
         F.count_if(prev(F.col("order_date"))).alias("ord_prev"))
     t = b.population.join(rev, "provider_id", "left").join(orders, "provider_id", "left")
-    t = _fill(t, {"rev_last": ZERO_MONEY, "rev_prev": ZERO_MONEY, "ord_last": F.lit(0), "ord_prev": F.lit(0)})
+    t = _fill(t, {"rev_last": zero_money(), "rev_prev": zero_money(), "ord_last": F.lit(0), "ord_prev": F.lit(0)})
 
     def trend(a, p):
         return F.when(F.col(p) != 0, (F.col(a).cast("double") - F.col(p).cast("double")) / F.col(p).cast("double"))

@@ -23,11 +23,12 @@ from pulsevault.plans.subscriptions import (
 from pulsevault.session import stable_work_dir
 from pulsevault.sources.tables import read_table
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,9)")
+def zero_money():
+    return F.lit(0).cast("decimal(38,9)")
 
 
 def _sum_money(c: str) -> Column:
-    return F.coalesce(F.sum(c).cast("decimal(38,9)"), ZERO_MONEY)
+    return F.coalesce(F.sum(c).cast("decimal(38,9)"), zero_money())
 
 
 def provider_daily_metrics(fact: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def provider_daily_metrics(fact: DataFrame) -> DataFrame:
         _sum_money("total_amount").alias("revenue"),
         _sum_money("profit_amount").alias("profit"),
         F.count_if(refund).cast("bigint").alias("refunds_count"),
-        F.coalesce(F.sum(F.when(refund, F.col("total_amount"))).cast("decimal(38,9)"), ZERO_MONEY)
+        F.coalesce(F.sum(F.when(refund, F.col("total_amount"))).cast("decimal(38,9)"), zero_money())
         .alias("refund_amount"),
     )
 
@@ -77,7 +78,7 @@ def provider_risk_snapshot(risk: DataFrame, fact_as_of: DataFrame, as_of: Column
     return latest.join(revenue, "provider_id", "left").select(
         "provider_id", "period_month", "subscription_status", "churn_label", "churn_probability",
         "churn_probability_band", "is_in_grace_period", "lost_profit_expected",
-        F.coalesce(F.col("rev").cast("decimal(38,9)"), ZERO_MONEY).alias("revenue_to_date"))
+        F.coalesce(F.col("rev").cast("decimal(38,9)"), zero_money()).alias("revenue_to_date"))
 
 
 def approx_orders_per_provider(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:

@@ -35,10 +35,15 @@ def _z(c: str):
     return F.coalesce(F.col(c), F.lit(0))
 
 
-AMOUNT_RULES = {
-    "total_amount": (_z("total_amount"), _z("copay_amount") + _z("insurance_amount")),
-    "profit_amount": (_z("profit_amount"), _z("total_amount") - _z("cost_amount")),
-}
+AMOUNT_RULE_NAMES = ("total_amount", "profit_amount")
+
+
+def amount_rules() -> dict:
+    """The two balance rules: total = copay + insurance, profit = total - cost (NULL as 0)."""
+    return {
+        "total_amount": (_z("total_amount"), _z("copay_amount") + _z("insurance_amount")),
+        "profit_amount": (_z("profit_amount"), _z("total_amount") - _z("cost_amount")),
+    }
 
 
 def check_not_null(payments_raw: DataFrame, providers_raw: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def check_accepted_values(payments_raw: DataFrame) -> DataFrame:
 
 
 def check_amount_balance(staged_payments: DataFrame) -> DataFrame:
-    return balance_violations(staged_payments, AMOUNT_RULES, ["payment_id", "updated_at"])
+    return balance_violations(staged_payments, amount_rules(), ["payment_id", "updated_at"])
 
 
 def check_updated_not_before_created(staged_payments: DataFrame, staged_providers: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def quality_report(payments_raw: DataFrame, providers_raw: DataFrame) -> DataFra
         + [("not_null", "providers_raw", c) for c in PROVIDER_NOT_NULL]
         + [("unique", "providers_raw", c) for c in PROVIDER_UNIQUE]
         + [("accepted_values", "payments_raw", c) for c in ACCEPTED_VALUES]
-        + [("expression_is_true", "payments_raw", c) for c in AMOUNT_RULES]
+        + [("expression_is_true", "payments_raw", c) for c in AMOUNT_RULE_NAMES]
         + [("updated_not_before_created", "payments_raw", "updated_at"),
            ("updated_not_before_created", "providers_raw", "updated_at")]
     )

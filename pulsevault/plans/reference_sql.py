@@ -1,0 +1,344 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each statement reads the raw tables registered as views under their own
+names and computes, independently of the Spark plans, the same result as
+the query of the same name. The test suite runs both and compares them.
+"""
+
+from __future__ import annotations
+
+_TS_SHAPE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}'"
+_AMOUNT_SHAPE = r"'-?[0-9]+(\.[0-9]{1,9})?'"
+
+
+def _ts(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, {_TS_SHAPE}) "
+            f"THEN try_strptime(replace({c}, ' ', 'T'), '%Y-%m-%dT%H:%M:%S') END")
+
+
+def _amount(c: str) -> str:
+    return f"CASE WHEN regexp_full_match({c}, {_AMOUNT_SHAPE}) THEN TRY_CAST({c} AS DECIMAL(28,9)) END"
+
+
+def _token(c: str, null_as: str = "NULL") -> str:
+    return (f"CASE WHEN {c} IS NULL THEN {null_as} "
+            f"WHEN lower({c}) IN ('true','t','1','yes','y') THEN true "
+            f"WHEN lower({c}) IN ('false','f','0','no','n') THEN false END")
+
+
+def _blank(c: str) -> str:
+    return f"NULLIF(trim({c}, ' '), '')"
+
+
+def _part(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN '-' ELSE CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR) || ':' || CAST({c} AS VARCHAR) END"
+
+
+def _ts_part(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN '-' ELSE CAST(length(CAST(epoch_us({c}) AS VARCHAR)) AS VARCHAR) "
+            f"|| ':' || CAST(epoch_us({c}) AS VARCHAR) END")
+
+
+def _digest(parts: list[str]) -> str:
+    return "md5(" + " || ';' || ".join(parts) + ")"
+
+
+TYPED_PAYMENTS = f"""
+SELECT payment_id, order_id, provider_id,
+  {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at,
+  {_ts('payment_date')} AS payment_date, {_ts('posting_date')} AS posting_date,
+  {_amount('copay_amount')} AS copay_amount, {_amount('insurance_amount')} AS insurance_amount,
+  {_amount('cost_amount')} AS cost_amount, {_amount('total_amount')} AS total_amount,
+  {_amount('profit_amount')} AS profit_amount,
+  payer_type, payment_method, status, {_token('is_refund', 'false')} AS is_refund, gcs_uri
+FROM payments_raw
+"""
+
+_PREFERENCE = """created_at DESC NULLS LAST, gcs_uri DESC NULLS LAST, order_id ASC NULLS FIRST,
+  provider_id ASC NULLS FIRST, payment_date ASC NULLS FIRST, posting_date ASC NULLS FIRST,
+  copay_amount ASC NULLS FIRST, insurance_amount ASC NULLS FIRST, cost_amount ASC NULLS FIRST,
+  total_amount ASC NULLS FIRST, profit_amount ASC NULLS FIRST, payer_type ASC NULLS FIRST,
+  payment_method ASC NULLS FIRST, status ASC NULLS FIRST, is_refund ASC NULLS FIRST"""
+
+STAGED_PAYMENTS_SQL = f"""
+SELECT payment_id, order_id, provider_id, created_at, updated_at, payment_date, posting_date, copay_amount,
+  insurance_amount, cost_amount, total_amount, profit_amount, payer_type, payment_method, status, is_refund, gcs_uri
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id, updated_at ORDER BY {_PREFERENCE}) AS rn
+  FROM ({TYPED_PAYMENTS}) t WHERE payment_id IS NOT NULL AND updated_at IS NOT NULL
+) WHERE rn = 1
+"""
+
+_FAIL_COLUMNS = [(c, _ts(c)) for c in ("created_at", "updated_at", "payment_date", "posting_date")] + \
+    [(c, _amount(c)) for c in ("copay_amount", "insurance_amount", "cost_amount", "total_amount", "profit_amount")] + \
+    [("is_refund", _token("is_refund", "false"))]
+
+PAYMENT_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT payment_id, gcs_uri, '{c}' AS column_name, {c} AS raw_value FROM payments_raw "
+    f"WHERE {c} IS NOT NULL AND ({expr}) IS NULL"
+    for c, expr in _FAIL_COLUMNS)
+
+STAGED_PROVIDERS_SQL = f"""
+SELECT provider_id, {_blank('npi')} AS npi, {_blank('first_name')} AS first_name, {_blank('last_name')} AS last_name,
+  {_blank('city')} AS city, {_blank('state')} AS state,
+  CASE WHEN trim(phone, ' ') <> '' THEN sha256(regexp_replace(phone, '[^0-9]', '', 'g')) END AS phone_sha256,
+  CASE WHEN lower(trim(email, ' ')) <> '' THEN sha256(lower(trim(email, ' '))) END AS email_sha256,
+  {_token('is_active')} AS is_active,
+  strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at, strptime(updated_at, '%Y-%m-%dT%H:%M:%S') AS updated_at
+FROM providers_raw
+"""
+
+
+def _date(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime(trim({c}, ' '), '%Y-%m-%d') AS DATE) END")
+
+
+STAGED_CRM_PROVIDERS_SQL = f"""
+SELECT crm_provider_id, {_blank('npi')} AS npi, {_blank('first_name')} AS first_name,
+  {_blank('last_name')} AS last_name, {_blank('city')} AS city, {_blank('state')} AS state,
+  CASE WHEN lower(trim(email, ' ')) <> '' THEN sha256(lower(trim(email, ' '))) END AS email_sha256,
+  CASE WHEN trim(phone, ' ') <> '' THEN sha256(regexp_replace(phone, '[^0-9]', '', 'g')) END AS phone_sha256,
+  trim(current_order_id, ' ') AS program_id,
+  {_date('current_cycle_start_date')} AS current_cycle_start_date,
+  {_date('current_cycle_end_date')} AS current_cycle_end_date,
+  CASE WHEN upper(trim(current_subscription_status, ' ')) = 'PAUSED' THEN 'FROZEN'
+       ELSE upper(trim(current_subscription_status, ' ')) END AS current_subscription_status,
+  {_token('is_frozen')} AS is_frozen,
+  {_date('frozen_from_date')} AS frozen_from_date, {_date('frozen_to_date')} AS frozen_to_date,
+  strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at, strptime(updated_at, '%Y-%m-%dT%H:%M:%S') AS updated_at
+FROM (SELECT DISTINCT * FROM crm_providers_raw)
+"""
+
+STAGED_PROGRAMS_SQL = f"""
+SELECT program_id, order_type, program_name, cycle_length_months, program_category, grace_period_days,
+  is_auto_renew, is_active, created_at, updated_at
+FROM (
+  SELECT trim(order_type_id, ' ') AS program_id, order_type, program_name,
+    TRY_CAST(trim(cycle_length_months, ' ') AS BIGINT) AS cycle_length_months, program_category,
+    TRY_CAST(trim(grace_period_days, ' ') AS BIGINT) AS grace_period_days,
+    {_token('is_auto_renew')} AS is_auto_renew, {_token('is_active')} AS is_active,
+    strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at, strptime(updated_at, '%Y-%m-%dT%H:%M:%S') AS updated_at,
+    row_number() OVER (PARTITION BY trim(order_type_id, ' ')
+                       ORDER BY strptime(updated_at, '%Y-%m-%dT%H:%M:%S') DESC,
+                                strptime(created_at, '%Y-%m-%dT%H:%M:%S') DESC) AS rn
+  FROM (SELECT DISTINCT * FROM order_types_raw)
+) WHERE rn = 1
+"""
+
+_PAY_NN = ("payment_id", "order_id", "provider_id", "created_at", "updated_at", "payment_date", "total_amount",
+           "profit_amount", "payer_type", "status", "is_refund")
+_PROV_NN = ("provider_id", "npi", "updated_at")
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'payments_raw' AS table_name, '{c}' AS column_name, payment_id AS record_id, gcs_uri "
+     f"FROM payments_raw WHERE {c} IS NULL OR {c} = ''" for c in _PAY_NN]
+    + [f"SELECT 'providers_raw', '{c}', provider_id, CAST(NULL AS VARCHAR) FROM providers_raw "
+       f"WHERE {c} IS NULL OR {c} = ''" for c in _PROV_NN])
+
+_LATEST_PROVIDERS = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY updated_at DESC NULLS LAST,
+                                                          created_at DESC NULLS LAST) AS rn
+  FROM ({STAGED_PROVIDERS_SQL}) s
+) WHERE rn = 1
+"""
+
+CHECK_UNIQUE_PROVIDERS_SQL = f"""
+WITH latest AS ({_LATEST_PROVIDERS}),
+cells AS (SELECT 'provider_id' AS column_name, provider_id AS value FROM latest
+          UNION ALL SELECT 'npi', npi FROM latest)
+SELECT column_name, value, count(*) AS occurrences FROM cells WHERE value IS NOT NULL
+GROUP BY column_name, value HAVING count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT column_name, value, count(*) AS rows FROM (
+  SELECT 'payer_type' AS column_name, payer_type AS value FROM payments_raw
+  WHERE payer_type IS NOT NULL AND payer_type NOT IN ('PATIENT', 'INSURANCE', 'OTHER')
+  UNION ALL SELECT 'payment_method', payment_method FROM payments_raw
+  WHERE payment_method IS NOT NULL AND payment_method NOT IN ('CARD', 'ACH', 'CHECK', 'CASH', 'PORTAL')
+  UNION ALL SELECT 'status', status FROM payments_raw
+  WHERE status IS NOT NULL AND status NOT IN ('CAPTURED', 'PENDING', 'REFUNDED', 'VOIDED')
+) GROUP BY column_name, value
+"""
+
+CHECK_AMOUNT_BALANCE_SQL = f"""
+WITH s AS ({STAGED_PAYMENTS_SQL}),
+z AS (SELECT payment_id, updated_at, coalesce(copay_amount, 0) AS c, coalesce(insurance_amount, 0) AS i,
+             coalesce(cost_amount, 0) AS k, coalesce(total_amount, 0) AS t, coalesce(profit_amount, 0) AS p FROM s)
+SELECT payment_id, updated_at, 'total_amount' AS column_name, CAST(t AS DECIMAL(38,9)) AS lhs,
+       CAST(c + i AS DECIMAL(38,9)) AS rhs FROM z WHERE t <> c + i
+UNION ALL
+SELECT payment_id, updated_at, 'profit_amount', CAST(p AS DECIMAL(38,9)), CAST(t - k AS DECIMAL(38,9))
+FROM z WHERE p <> t - k
+"""
+
+CHECK_UPDATED_NOT_BEFORE_CREATED_SQL = f"""
+SELECT 'payments_raw' AS table_name, payment_id AS record_id, created_at, updated_at
+FROM ({STAGED_PAYMENTS_SQL}) s WHERE updated_at < created_at
+UNION ALL
+SELECT 'providers_raw', provider_id, created_at, updated_at FROM ({STAGED_PROVIDERS_SQL}) p
+WHERE updated_at < created_at
+"""
+
+_FINAL_ATTEMPTS = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY gcs_generation
+    ORDER BY CASE status WHEN 'SUCCESS' THEN 0 WHEN 'FAILED' THEN 1 ELSE 2 END,
+             finished_at DESC NULLS LAST, started_at DESC NULLS LAST, load_job_id DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM ingestion_log)
+) WHERE rn = 1
+"""
+
+INGESTION_LOG_LATEST_STATE_SQL = f"""
+SELECT gcs_generation, file_type, file_date, source_path, gcs_uri, gcs_md5, gcs_size_bytes, load_job_id,
+  started_at, finished_at, status, error_message
+FROM ({_FINAL_ATTEMPTS})
+"""
+
+INGESTION_HEALTH_BY_DAY_SQL = f"""
+SELECT file_type, file_date,
+  count(DISTINCT source_path) AS files,
+  count(DISTINCT CASE WHEN status = 'SUCCESS' THEN source_path END) AS loaded_files,
+  CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS failed_attempts,
+  CAST(count(*) FILTER (WHERE status = 'UPLOADED') AS BIGINT) AS stuck_attempts,
+  count(DISTINCT CASE WHEN gcs_size_bytes = 0 THEN source_path END) AS empty_files,
+  CAST(coalesce(sum(CASE WHEN status = 'SUCCESS' THEN gcs_size_bytes END), 0) AS BIGINT) AS bytes_loaded
+FROM ({_FINAL_ATTEMPTS}) GROUP BY file_type, file_date
+"""
+
+SELECT_NEW_FILES_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM ingestion_log),
+pending AS (
+  SELECT * FROM rows r WHERE NOT EXISTS (
+    SELECT 1 FROM rows d WHERE d.status = 'SUCCESS' AND d.source_path = r.source_path AND d.gcs_md5 = r.gcs_md5)),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY source_path, gcs_md5
+    ORDER BY started_at DESC NULLS LAST, CASE WHEN status = 'UPLOADED' THEN 0 ELSE 1 END DESC,
+             finished_at DESC NULLS LAST, gcs_generation DESC) AS rn
+  FROM pending)
+SELECT r.source_path, r.gcs_md5, r.gcs_uri,
+  (SELECT count(DISTINCT p.gcs_generation) FROM pending p
+   WHERE p.source_path = r.source_path AND p.gcs_md5 = r.gcs_md5) AS attempts,
+  r.status AS last_status
+FROM ranked r WHERE rn = 1
+"""
+
+_LATEST_VERSION = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY updated_at DESC, {_PREFERENCE}) AS rn_latest
+  FROM ({TYPED_PAYMENTS}) t
+  WHERE payment_id IS NOT NULL AND updated_at IS NOT NULL AND updated_at < CUTOFF_BOUND
+) WHERE rn_latest = 1
+"""
+
+_FACT_SELECT = """
+SELECT payment_id, order_id, provider_id, payment_date AS payment_datetime, CAST(payment_date AS DATE) AS payment_date,
+  posting_date, copay_amount, insurance_amount, total_amount, cost_amount, profit_amount, payer_type, payment_method,
+  status, is_refund
+"""
+
+PAYMENT_FACT_AS_OF_SQL = _FACT_SELECT + "FROM (" + _LATEST_VERSION.replace(
+    "CUTOFF_BOUND", "TIMESTAMP '2026-01-01 00:00:00'") + ")"
+
+CURRENT_PAYMENT_FACT_SQL = _FACT_SELECT + "FROM (" + _LATEST_VERSION.replace(
+    "CUTOFF_BOUND", "TIMESTAMP '9999-12-31 00:00:00'") + ")"
+
+_FIN = ("copay_amount", "insurance_amount", "total_amount", "cost_amount", "profit_amount")
+
+
+def _changes(payload: tuple[str, ...], digest: str) -> str:
+    prev = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in payload)
+    return f"""
+SELECT payment_id, ldts, {', '.join(payload)}, hash_diff FROM (
+  SELECT payment_id, updated_at AS ldts, {', '.join(payload)}, {digest} AS hash_diff,
+    row_number() OVER w AS pos, ({prev}) AS changed
+  FROM ({STAGED_PAYMENTS_SQL}) s
+  WINDOW w AS (PARTITION BY payment_id ORDER BY updated_at)
+) WHERE pos = 1 OR changed
+"""
+
+
+SAT_PAYMENT_FINANCIALS_SQL = _changes(_FIN, _digest([_part(c) for c in _FIN]))
+
+_CTX = ("payment_date", "posting_date", "status", "payment_method", "payer_type", "is_refund")
+SAT_PAYMENT_CONTEXT_SQL = _changes(
+    _CTX, _digest([_ts_part("payment_date"), _ts_part("posting_date")] + [_part(c) for c in _CTX[2:]]))
+
+SAT_PAYMENT_TECHNICAL_SQL = _changes(("created_at", "gcs_uri"),
+                                     _digest([_ts_part("created_at"), _part("gcs_uri")]))
+
+PAYMENT_FINANCIALS_SCD2_SQL = f"""
+SELECT payment_id, ldts AS valid_from,
+  coalesce(lead(ldts) OVER (PARTITION BY payment_id ORDER BY ldts), TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+  lead(ldts) OVER (PARTITION BY payment_id ORDER BY ldts) IS NULL AS is_current,
+  {', '.join(_FIN)}
+FROM ({SAT_PAYMENT_FINANCIALS_SQL})
+"""
+
+CURRENT_PAYMENT_FINANCIALS_SQL = f"""
+SELECT payment_id, valid_from, {', '.join(_FIN)} FROM ({PAYMENT_FINANCIALS_SCD2_SQL}) WHERE is_current
+"""
+
+VAULT_LINKS_SQL = f"""
+WITH s AS ({STAGED_PAYMENTS_SQL}),
+pairs AS (
+  SELECT 'payment_order' AS link, payment_id, order_id AS other_key, min(updated_at) AS ldts FROM s
+  WHERE order_id IS NOT NULL GROUP BY payment_id, order_id
+  UNION ALL
+  SELECT 'payment_provider', payment_id, provider_id, min(updated_at) FROM s
+  WHERE provider_id IS NOT NULL GROUP BY payment_id, provider_id)
+SELECT link, payment_id, other_key, {_digest([_part('payment_id'), _part('other_key')])} AS link_hash_key, ldts
+FROM pairs
+"""
+
+VAULT_HUBS_SQL = f"""
+WITH s AS ({STAGED_PAYMENTS_SQL}),
+keys AS (
+  SELECT 'payment' AS hub, payment_id AS business_key, updated_at AS ldts FROM s
+  UNION ALL SELECT 'order', order_id, updated_at FROM s
+  UNION ALL SELECT 'provider', provider_id, updated_at FROM s
+  UNION ALL SELECT 'provider', provider_id, strptime(updated_at, '%Y-%m-%dT%H:%M:%S') FROM providers_raw)
+SELECT hub, business_key, {_digest([_part('business_key')])} AS hash_key, min(ldts) AS ldts
+FROM keys WHERE business_key IS NOT NULL GROUP BY hub, business_key
+"""
+
+PROVIDER_DAILY_METRICS_SQL = f"""
+SELECT provider_id, payment_date, count(*) AS payments_count, count(DISTINCT order_id) AS orders_count,
+  CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,9)) AS revenue,
+  CAST(coalesce(sum(profit_amount), 0) AS DECIMAL(38,9)) AS profit,
+  CAST(count(*) FILTER (WHERE is_refund) AS BIGINT) AS refunds_count,
+  CAST(coalesce(sum(total_amount) FILTER (WHERE is_refund), 0) AS DECIMAL(38,9)) AS refund_amount
+FROM ({CURRENT_PAYMENT_FACT_SQL}) f
+WHERE provider_id IS NOT NULL AND payment_date IS NOT NULL
+GROUP BY provider_id, payment_date
+"""
+
+# Query name -> reference SQL over the raw tables.
+REFERENCE_SQL = {
+    "stage_payments": STAGED_PAYMENTS_SQL,
+    "payment_parse_failures": PAYMENT_PARSE_FAILURES_SQL,
+    "stage_providers": STAGED_PROVIDERS_SQL,
+    "stage_crm_providers": STAGED_CRM_PROVIDERS_SQL,
+    "stage_programs": STAGED_PROGRAMS_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique_providers": CHECK_UNIQUE_PROVIDERS_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_amount_balance": CHECK_AMOUNT_BALANCE_SQL,
+    "check_updated_not_before_created": CHECK_UPDATED_NOT_BEFORE_CREATED_SQL,
+    "ingestion_log_latest_state": INGESTION_LOG_LATEST_STATE_SQL,
+    "ingestion_health_by_day": INGESTION_HEALTH_BY_DAY_SQL,
+    "select_new_files": SELECT_NEW_FILES_SQL,
+    "payment_fact_as_of": PAYMENT_FACT_AS_OF_SQL,
+    "sat_payment_financials": SAT_PAYMENT_FINANCIALS_SQL,
+    "sat_payment_context": SAT_PAYMENT_CONTEXT_SQL,
+    "sat_payment_technical": SAT_PAYMENT_TECHNICAL_SQL,
+    "payment_financials_scd2": PAYMENT_FINANCIALS_SCD2_SQL,
+    "current_payment_financials": CURRENT_PAYMENT_FINANCIALS_SQL,
+    "vault_links": VAULT_LINKS_SQL,
+    "vault_hubs": VAULT_HUBS_SQL,
+    "provider_daily_metrics": PROVIDER_DAILY_METRICS_SQL,
+}

@@ -1,0 +1,44 @@
+"""Each query with reference SQL returns exactly what the SQL returns."""
+
+import pytest
+
+from pulsevault.plans import ingestion, marts, quality, staging, vault
+from pulsevault.plans.reference_sql import REFERENCE_SQL
+from tests.compare import assert_same_rows, duckdb_rows
+
+QUERIES = {
+    "stage_payments": staging.stage_payments_from_tables,
+    "payment_parse_failures": staging.payment_parse_failures_from_tables,
+    "stage_providers": staging.stage_providers_from_tables,
+    "stage_crm_providers": staging.stage_crm_providers_from_tables,
+    "stage_programs": staging.stage_programs_from_tables,
+    "check_not_null": quality.check_not_null_from_tables,
+    "check_unique_providers": quality.check_unique_providers_from_tables,
+    "check_accepted_values": quality.check_accepted_values_from_tables,
+    "check_amount_balance": quality.check_amount_balance_from_tables,
+    "check_updated_not_before_created": quality.check_updated_not_before_created_from_tables,
+    "ingestion_log_latest_state": ingestion.ingestion_log_latest_state_from_tables,
+    "ingestion_health_by_day": ingestion.ingestion_health_by_day_from_tables,
+    "select_new_files": ingestion.select_new_files_from_tables,
+    "payment_fact_as_of": vault.payment_fact_as_of_from_tables,
+    "sat_payment_financials": vault.sat_payment_financials_from_tables,
+    "sat_payment_context": vault.sat_payment_context_from_tables,
+    "sat_payment_technical": vault.sat_payment_technical_from_tables,
+    "payment_financials_scd2": vault.payment_financials_scd2_from_tables,
+    "current_payment_financials": vault.current_payment_financials_from_tables,
+    "vault_links": vault.vault_links_from_tables,
+    "vault_hubs": vault.vault_hubs_from_tables,
+    "provider_daily_metrics": marts.provider_daily_metrics_from_tables,
+}
+
+
+def test_every_reference_has_a_query():
+    assert set(REFERENCE_SQL) == set(QUERIES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, data_root, folder, name):
+    tables = f"{data_root}/{folder}"
+    cols, rows = duckdb_rows(tables, REFERENCE_SQL[name])
+    assert_same_rows(QUERIES[name](spark, tables), cols, rows)
