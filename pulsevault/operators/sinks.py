@@ -81,3 +81,18 @@ class VersionedTable:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
         return read_back(self.spark, path, df)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several later steps read (staged providers,
+    cycles, the current payment fact): they are computed once instead of once
+    per reader, later plans stay small, and a lost executor recomputes from
+    the checkpoint rather than from the raw exports.
+    """
+    from pulsevault.session import new_work_dir
+
+    path = new_work_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return read_back(df.sparkSession, path, df)

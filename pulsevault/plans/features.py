@@ -50,7 +50,7 @@ class FeatureBase:
 
     def assigned(self) -> DataFrame:
         """Base payments with the cycle (of all cycles judged at S) they fall in."""
-        return payments_in_cycle(self.payments, self.all_cycles)
+        return self.inputs.in_cycle(self.snapshot, self.snapshot).where(F.col("payment_date") < self.S)
 
 
 def _count_if(cond: Column) -> Column:

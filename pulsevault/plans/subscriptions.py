@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pulsevault.functions.hashing import hash_key
 from pulsevault.operators.dedup import latest_per_key
 from pulsevault.operators.history import OPEN_END_DATE
-from pulsevault.operators.joins import in_interval, join_dimension
+from pulsevault.operators.joins import join_dimension
+from pulsevault.operators.sinks import materialize
 from pulsevault.plans.providers import conform_providers
 from pulsevault.plans.staging import (
     latest_payment_versions,
@@ -197,45 +198,68 @@ def dim_program_cycle(programs: DataFrame, cycles: DataFrame) -> DataFrame:
 # Inputs shared by the subscription, mart and feature entry points.
 
 class SubscriptionInputs:
-    """Staged inputs read once per query; each attribute is a lazy DataFrame."""
+    """Staged inputs of one query, each computed once and checkpointed.
+
+    The provider-scale tables (staged providers and CRM rows, the NPI match,
+    cycles) and the current payment fact feed many steps of one query;
+    checkpointing them keeps each later plan small and avoids recomputing
+    them per reader.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.export = stage_providers(read_table(spark, tables_dir, "providers_raw"))
-        self.crm = stage_crm_providers(read_table(spark, tables_dir, "crm_providers_raw"))
-        self.programs = stage_programs(read_table(spark, tables_dir, "order_types_raw"))
-        self._payments = None
-        self._typed = None
+        self._memo: dict = {}
+
+    def _once(self, key, build):
+        if key not in self._memo:
+            self._memo[key] = materialize(build())
+        return self._memo[key]
+
+    @property
+    def export(self) -> DataFrame:
+        return self._once("export", lambda: stage_providers(read_table(self.spark, self.tables_dir, "providers_raw")))
+
+    @property
+    def crm(self) -> DataFrame:
+        return self._once("crm", lambda: stage_crm_providers(
+            read_table(self.spark, self.tables_dir, "crm_providers_raw")))
+
+    @property
+    def programs(self) -> DataFrame:
+        return self._once("programs", lambda: stage_programs(read_table(self.spark, self.tables_dir, "order_types_raw")))
 
     @property
     def payments(self) -> DataFrame:
-        """Staged payment versions."""
-        if self._payments is None:
-            self._payments = stage_payments(read_table(self.spark, self.tables_dir, "payments_raw"))
-        return self._payments
+        """Staged payment versions (lazy; payment-scale)."""
+        return stage_payments(read_table(self.spark, self.tables_dir, "payments_raw"))
 
     @property
     def typed_payments(self) -> DataFrame:
-        """Typed payment rows before version deduplication."""
-        if self._typed is None:
-            self._typed = typed_payment_versions(read_table(self.spark, self.tables_dir, "payments_raw"))
-        return self._typed
+        """Typed payment rows before version deduplication (lazy; payment-scale)."""
+        return typed_payment_versions(read_table(self.spark, self.tables_dir, "payments_raw"))
 
     def conformed(self, before: str | None = None) -> DataFrame:
         bound = as_midnight(before) if before is not None else None
-        return conform_providers(self.export, self.crm, bound)
+        return self._once(("conformed", before), lambda: conform_providers(self.export, self.crm, bound))
 
     def crm_rows(self, before: str | None = None) -> DataFrame:
-        return mapped_crm_rows(self.crm, self.conformed(before), before)
+        return self._once(("crm_rows", before), lambda: mapped_crm_rows(self.crm, self.conformed(before), before))
 
     def cycles(self, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-        return subscription_cycles(self.crm_rows(as_of), self.programs, as_of)
+        return self._once(("cycles", as_of),
+                          lambda: subscription_cycles(self.crm_rows(as_of), self.programs, as_of))
 
     def fact(self, cutoff: str | None = None) -> DataFrame:
         """The payment fact: each payment's newest version (before ``cutoff``)."""
-        latest = latest_payment_versions(self.typed_payments, as_midnight(cutoff) if cutoff else None)
-        return to_fact_columns(latest)
+        def build():
+            latest = latest_payment_versions(self.typed_payments, as_midnight(cutoff) if cutoff else None)
+            return to_fact_columns(latest)
+        return self._once(("fact", cutoff), build)
+
+    def in_cycle(self, cutoff: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+        """Payments of the fact (before ``cutoff``) assigned to cycles judged at ``as_of``."""
+        return self._once(("in_cycle", cutoff, as_of), lambda: payments_in_cycle(self.fact(cutoff), self.cycles(as_of)))
 
 
 def subscription_cycles_from_tables(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -243,8 +267,7 @@ def subscription_cycles_from_tables(spark: SparkSession, tables_dir: str, as_of:
 
 
 def payments_in_cycle_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = SubscriptionInputs(spark, tables_dir)
-    return payments_in_cycle(s.fact(), s.cycles())
+    return SubscriptionInputs(spark, tables_dir).in_cycle()
 
 
 def subscription_events_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
