@@ -60,11 +60,12 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def current(self, like: DataFrame | None = None) -> DataFrame | None:
-        v = self.latest_version()
-        if v is None:
+    def current(self, like: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
+        """The newest complete version (only versions below ``before`` when given)."""
+        versions = [v for v in self._versions() if before is None or v < before]
+        if not versions:
             return None
-        return read_back(self.spark, self.path(v), like)
+        return read_back(self.spark, self.path(versions[-1]), like)
 
     def has_version(self, version: int) -> bool:
         return version in self._versions()

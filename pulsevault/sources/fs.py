@@ -33,6 +33,22 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
     return sorted(out)
 
 
+def list_files_recursive(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """(name, full path, size) of every file under ``folder``, skipping hidden and marker files."""
+    _, fs, p = _fs_and_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith(".") or name.startswith("_"):
+            continue
+        out.append((name, st.getPath().toString(), int(st.getLen())))
+    return sorted(out, key=lambda x: x[1])
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     _, fs, p = _fs_and_path(spark, folder)
     if not fs.exists(p):
