@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsevault.sources import fs
-from pulsevault.sources.landing import CSV_OPTIONS, LOAD_LOG_SCHEMA, file_manifest
+from pulsevault.sources.landing import CSV_READ_OPTIONS, LOAD_LOG_SCHEMA, file_manifest
 from pulsevault.sources.schemas import PAYMENT_EXPORT_COLUMNS, PAYMENT_EXPORT_SCHEMA
 
 LANDING_GLOB = "/*/*/*/*/*"
@@ -18,7 +18,7 @@ LANDING_GLOB = "/*/*/*/*/*"
 def export_stream(spark: SparkSession, watch_dir: str) -> DataFrame:
     """Rows of newly arrived export files, with the fixed text schema and their file name."""
     reader = spark.readStream.schema(PAYMENT_EXPORT_SCHEMA).option("enforceSchema", "false")
-    for k, v in CSV_OPTIONS.items():
+    for k, v in CSV_READ_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.csv(watch_dir + LANDING_GLOB).select(
         F.col("_metadata.file_name").alias("source_file"), *PAYMENT_EXPORT_COLUMNS)
