@@ -18,6 +18,8 @@ def test_plan_stays_in_the_jvm(spark, sf001, fn):
 
 
 def test_parquet_scan_prunes_columns(spark, sf001):
-    plan = marts.provider_daily_metrics_from_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "gcs_uri" in plan  # the version preference reads it
-    assert "ReadSchema" in plan or "FileScan" in plan
+    from pulsevault.plans import quality
+
+    plan = quality.check_accepted_values_from_tables(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read_schema = plan[plan.index("ReadSchema"):].split("\n")[0]
+    assert "payer_type" in read_schema and "copay_amount" not in read_schema
