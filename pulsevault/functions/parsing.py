@@ -28,8 +28,9 @@ def _col(c: Column | str) -> Column:
 
 
 def _utc_instant(iso_text: Column) -> Column:
-    # The explicit 'Z' makes the result a UTC instant whatever the session zone.
-    return F.try_to_timestamp(F.concat(iso_text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    # The text's shape is checked first; the explicit 'Z' makes the cast a UTC
+    # instant whatever the session zone, and impossible dates give NULL.
+    return F.concat(iso_text, F.lit("Z")).try_cast("timestamp")
 
 
 def parse_timestamp(c: Column | str) -> Column:

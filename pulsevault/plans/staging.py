@@ -57,8 +57,15 @@ def dedup_payment_versions(typed: DataFrame) -> DataFrame:
 
 
 def typed_payment_versions(raw: DataFrame) -> DataFrame:
-    """Typed rows that can be versions: a payment id and a valid updated_at."""
-    return type_payments(raw).where(F.col("payment_id").isNotNull() & F.col("updated_at").isNotNull())
+    """Typed rows that can be versions: a payment id and a valid updated_at.
+
+    Rows are hash-partitioned by payment_id before typing. Every later step
+    on versions (dedup per version, latest per payment, satellite windows,
+    joins on payment) needs exactly that clustering, so the whole version
+    pipeline runs on this one shuffle, and typing runs in parallel after it.
+    """
+    clustered = raw.where(F.col("payment_id").isNotNull()).repartition("payment_id")
+    return type_payments(clustered).where(F.col("updated_at").isNotNull())
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:
