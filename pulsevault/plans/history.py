@@ -204,7 +204,7 @@ def history_frames(s: SubscriptionInputs, as_of: str = DEFAULT_AS_OF):
     cycles = s.cycles(as_of)
     fact = s.fact()
     in_cycle = s.in_cycle(None, as_of)
-    hist = provider_subscription_history(cycles, cycle_freezes(s.crm_rows(as_of)), s.conformed(as_of),
+    hist = provider_subscription_history(cycles, cycle_freezes(s.crm_rows(as_of)), s.conformed(),
                                          s.programs, fact, in_cycle, as_of)
     return cycles, hist
 

@@ -216,18 +216,19 @@ class SubscriptionInputs:
             self._memo[key] = materialize(build())
         return self._memo[key]
 
+    # Staging of the provider tables is a single cheap projection; it stays inline
+    # in the plans that read it, and only the derived tables are written.
     @property
     def export(self) -> DataFrame:
-        return self._once("export", lambda: stage_providers(read_table(self.spark, self.tables_dir, "providers_raw")))
+        return stage_providers(read_table(self.spark, self.tables_dir, "providers_raw"))
 
     @property
     def crm(self) -> DataFrame:
-        return self._once("crm", lambda: stage_crm_providers(
-            read_table(self.spark, self.tables_dir, "crm_providers_raw")))
+        return stage_crm_providers(read_table(self.spark, self.tables_dir, "crm_providers_raw"))
 
     @property
     def programs(self) -> DataFrame:
-        return self._once("programs", lambda: stage_programs(read_table(self.spark, self.tables_dir, "order_types_raw")))
+        return stage_programs(read_table(self.spark, self.tables_dir, "order_types_raw"))
 
     @property
     def payments(self) -> DataFrame:
