@@ -109,18 +109,24 @@ def cycle_freezes(crm_rows: DataFrame) -> DataFrame:
 def payments_in_cycle(fact: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each payment with the provider's cycle running on its payment date.
 
-    An equi-join on provider with a half-open date residual; the cycle table
-    is broadcast when its estimated size allows, otherwise AQE splits the hot
-    provider's partitions of the payment side.
+    A cycle owns [start, min(end, next start)). The join is an equi-join on
+    (provider, month) against the cycle's months, with the exact half-open
+    range as a residual: the cycle side grows by at most a dozen rows per
+    cycle, and a hot provider's payments spread over one join key per month
+    instead of one per provider. The cycle table is broadcast only when its
+    estimated size allows; otherwise AQE splits skewed partitions.
     """
-    pays = fact.where(F.col("provider_id").isNotNull() & F.col("payment_date").isNotNull())
-    cyc = cycles.select(
-        F.col("provider_id").alias("c_provider_id"), "cycle_number", "cycle_start_date",
-        F.least("cycle_end_date", "next_cycle_start_date").alias("c_end"),
-        "cycle_end_date", "next_cycle_start_date")
-    end = F.when(F.col("next_cycle_start_date").isNull(), F.col("cycle_end_date")).otherwise(F.col("c_end"))
-    cond = (F.col("provider_id") == F.col("c_provider_id")) & (F.col("payment_date") >= F.col("cycle_start_date")) \
-        & (F.col("payment_date") < end)
+    pays = (fact.where(F.col("provider_id").isNotNull() & F.col("payment_date").isNotNull())
+            .withColumn("pay_month", F.trunc("payment_date", "MM")))
+    end = F.least("cycle_end_date", "next_cycle_start_date")
+    cyc = (cycles.where(F.col("cycle_start_date").isNotNull() & end.isNotNull() & (F.col("cycle_start_date") < end))
+           .select(F.col("provider_id").alias("c_provider_id"), "cycle_number", "cycle_start_date",
+                   end.alias("c_end"))
+           .withColumn("c_month", F.explode(F.sequence(F.trunc("cycle_start_date", "MM"),
+                                                       F.trunc(F.date_sub("c_end", 1), "MM"),
+                                                       F.expr("interval 1 month")))))
+    cond = ((F.col("provider_id") == F.col("c_provider_id")) & (F.col("pay_month") == F.col("c_month"))
+            & (F.col("payment_date") >= F.col("cycle_start_date")) & (F.col("payment_date") < F.col("c_end")))
     joined = join_dimension(pays, cyc, cond, "inner")
     return joined.select("payment_id", "provider_id", "cycle_number", "order_id", "payment_date", "total_amount",
                          "profit_amount", "copay_amount", "insurance_amount", "is_refund")
