@@ -22,5 +22,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``by`` columns (NULL lowest) for each key."""
-    return first_per_key(df, keys, [F.col(c).desc_nulls_last() for c in by])
+    """The row with the greatest ``by`` columns (NULL lowest) for each key.
+
+    Rows tied on ``by`` are decided by the remaining columns in table order,
+    each greatest first with NULL lowest, so the choice is deterministic and
+    prefers present values.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in by]
+    return first_per_key(df, keys, [F.col(c).desc_nulls_last() for c in (*by, *rest)])

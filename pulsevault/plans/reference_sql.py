@@ -39,6 +39,20 @@ def _ts_part(c: str) -> str:
             f"|| ':' || CAST(epoch_us({c}) AS VARCHAR) END")
 
 
+STAGED_PROVIDER_COLUMNS = ("provider_id", "npi", "first_name", "last_name", "city", "state", "phone_sha256",
+                           "email_sha256", "is_active", "created_at", "updated_at")
+STAGED_CRM_COLUMNS = ("crm_provider_id", "npi", "first_name", "last_name", "city", "state", "email_sha256",
+                      "phone_sha256", "program_id", "current_cycle_start_date", "current_cycle_end_date",
+                      "current_subscription_status", "is_frozen", "frozen_from_date", "frozen_to_date",
+                      "created_at", "updated_at")
+
+
+def _latest_order(columns, keys, by) -> str:
+    """ORDER BY of the latest row per key: ``by`` then the other columns, each descending, NULL last."""
+    rest = [c for c in columns if c not in keys and c not in by]
+    return ", ".join(f"{c} DESC NULLS LAST" for c in (*by, *rest))
+
+
 def _digest(parts: list[str]) -> str:
     return "md5(" + " || ';' || ".join(parts) + ")"
 
@@ -118,12 +132,12 @@ FROM (
     TRY_CAST(trim(cycle_length_months, ' ') AS BIGINT) AS cycle_length_months, program_category,
     TRY_CAST(trim(grace_period_days, ' ') AS BIGINT) AS grace_period_days,
     {_token('is_auto_renew')} AS is_auto_renew, {_token('is_active')} AS is_active,
-    strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at, strptime(updated_at, '%Y-%m-%dT%H:%M:%S') AS updated_at,
-    row_number() OVER (PARTITION BY trim(order_type_id, ' ')
-                       ORDER BY strptime(updated_at, '%Y-%m-%dT%H:%M:%S') DESC,
-                                strptime(created_at, '%Y-%m-%dT%H:%M:%S') DESC) AS rn
-  FROM (SELECT DISTINCT * FROM order_types_raw)
-) WHERE rn = 1
+    strptime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at, strptime(updated_at, '%Y-%m-%dT%H:%M:%S') AS updated_at
+    FROM (SELECT DISTINCT * FROM order_types_raw)
+) QUALIFY row_number() OVER (PARTITION BY program_id ORDER BY updated_at DESC NULLS LAST,
+    created_at DESC NULLS LAST, order_type DESC NULLS LAST, program_name DESC NULLS LAST,
+    cycle_length_months DESC NULLS LAST, program_category DESC NULLS LAST, grace_period_days DESC NULLS LAST,
+    is_auto_renew DESC NULLS LAST, is_active DESC NULLS LAST) = 1
 """
 
 _PAY_NN = ("payment_id", "order_id", "provider_id", "created_at", "updated_at", "payment_date", "total_amount",
@@ -138,8 +152,8 @@ CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
 
 _LATEST_PROVIDERS = f"""
 SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY updated_at DESC NULLS LAST,
-                                                          created_at DESC NULLS LAST) AS rn
+  SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY {_latest_order(
+      STAGED_PROVIDER_COLUMNS, ["provider_id"], ["updated_at", "created_at"])}) AS rn
   FROM ({STAGED_PROVIDERS_SQL}) s
 ) WHERE rn = 1
 """
@@ -342,3 +356,171 @@ REFERENCE_SQL = {
     "vault_hubs": VAULT_HUBS_SQL,
     "provider_daily_metrics": PROVIDER_DAILY_METRICS_SQL,
 }
+
+
+# Providers and subscriptions.
+
+_ATTRS = ("first_name", "last_name", "city", "state", "email_sha256", "phone_sha256")
+
+
+def _sides(bound: str | None) -> str:
+    where = f"WHERE updated_at < {bound}" if bound else ""
+    return f"""
+e_latest AS (SELECT * FROM ({STAGED_PROVIDERS_SQL}) x {where}
+             QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY {_latest_order(
+                 STAGED_PROVIDER_COLUMNS, ["provider_id"], ["updated_at", "created_at"])}) = 1),
+c_latest AS (SELECT * FROM ({STAGED_CRM_PROVIDERS_SQL}) y {where}
+             QUALIFY row_number() OVER (PARTITION BY crm_provider_id ORDER BY {_latest_order(
+                 STAGED_CRM_COLUMNS, ["crm_provider_id"], ["updated_at", "created_at"])}) = 1),
+e1 AS (SELECT * FROM e_latest WHERE npi IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY npi ORDER BY updated_at DESC NULLS LAST, provider_id) = 1),
+c1 AS (SELECT * FROM c_latest WHERE npi IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY npi ORDER BY updated_at DESC NULLS LAST, crm_provider_id) = 1),
+matched AS (SELECT coalesce(e1.npi, c1.npi) AS npi, e1.provider_id, c1.crm_provider_id,
+                   {', '.join(f'e1.{a} AS e_{a}, c1.{a} AS c_{a}' for a in _ATTRS)},
+                   e1.updated_at AS e_updated_at, c1.updated_at AS c_updated_at,
+                   e1.npi IS NOT NULL AS in_export, c1.npi IS NOT NULL AS in_crm
+            FROM e1 FULL OUTER JOIN c1 ON e1.npi = c1.npi)"""
+
+
+def _conform_select() -> str:
+    attrs = ",\n  ".join(
+        f"CASE WHEN NOT in_crm THEN e_{a} WHEN NOT in_export THEN c_{a} "
+        f"WHEN c_updated_at > e_updated_at THEN coalesce(c_{a}, e_{a}) ELSE coalesce(e_{a}, c_{a}) END AS {a}"
+        for a in _ATTRS)
+    return f"SELECT npi, provider_id, crm_provider_id,\n  {attrs},\n  in_export, in_crm FROM matched"
+
+
+CONFORM_PROVIDERS_SQL = "WITH " + _sides(None) + "\n" + _conform_select()
+
+PROVIDER_SOURCE_CONFLICTS_SQL = "WITH " + _sides(None) + f"""
+, d AS (SELECT *, list_filter([{', '.join(
+    f"CASE WHEN e_{a} IS NOT NULL AND c_{a} IS NOT NULL AND e_{a} <> c_{a} THEN '{a}' END" for a in sorted(_ATTRS))}],
+    lambda x: x IS NOT NULL) AS diffs FROM matched)
+SELECT npi, provider_id, crm_provider_id,
+  CASE WHEN NOT in_crm THEN 'EXPORT_ONLY' WHEN NOT in_export THEN 'CRM_ONLY' ELSE 'CONFLICT' END AS issue,
+  CASE WHEN in_export AND in_crm THEN diffs ELSE []::VARCHAR[] END AS differing_columns
+FROM d WHERE NOT in_crm OR NOT in_export OR len(diffs) > 0
+"""
+
+
+def _mapped_rows(bound: str | None) -> str:
+    """CTEs up to ``rows``: staged CRM rows (before ``bound``) with their export provider id."""
+    where = f"WHERE c.updated_at < {bound}" if bound else ""
+    return "WITH " + _sides(bound) + f""",
+conformed AS ({_conform_select()}),
+rows AS (SELECT c.*, m.provider_id FROM ({STAGED_CRM_PROVIDERS_SQL}) c
+         JOIN conformed m ON c.npi = m.npi AND m.provider_id IS NOT NULL {where})"""
+
+
+_AS_OF = "DATE '2026-07-01'"
+# Latest CRM row of a cycle: greatest updated_at, then program_id, then the other columns.
+_CYCLE_ROW_ORDER = _latest_order((*STAGED_CRM_COLUMNS, "provider_id"), ["provider_id", "current_cycle_start_date"],
+                                 ["updated_at", "program_id"])
+
+SUBSCRIPTION_CYCLES_SQL = _mapped_rows(f"CAST({_AS_OF} AS TIMESTAMP)") + f""",
+latest AS (SELECT provider_id, current_cycle_start_date AS cycle_start_date, program_id,
+                  current_cycle_end_date AS cycle_end_date, current_subscription_status AS latest_status,
+                  frozen_to_date AS latest_frozen_to
+           FROM rows WHERE current_cycle_start_date IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY provider_id, current_cycle_start_date
+                                      ORDER BY {_CYCLE_ROW_ORDER}) = 1),
+cancels AS (SELECT provider_id, current_cycle_start_date AS cycle_start_date, CAST(min(updated_at) AS DATE) AS cd
+            FROM rows WHERE current_subscription_status = 'CANCELLED' AND current_cycle_start_date IS NOT NULL
+            GROUP BY ALL),
+base AS (SELECT l.*, p.cycle_length_months, p.grace_period_days, k.cd,
+           row_number() OVER w AS cycle_number, lead(l.cycle_start_date) OVER w AS next_cycle_start_date,
+           l.cycle_end_date + CAST(p.grace_period_days AS INTEGER) AS grace_end_date
+         FROM latest l LEFT JOIN cancels k USING (provider_id, cycle_start_date)
+         LEFT JOIN ({STAGED_PROGRAMS_SQL}) p USING (program_id)
+         WINDOW w AS (PARTITION BY l.provider_id ORDER BY l.cycle_start_date)),
+judged AS (SELECT *, CASE
+    WHEN cd IS NOT NULL THEN 'CANCELLED'
+    WHEN coalesce(next_cycle_start_date <= grace_end_date, false) THEN 'RENEWED'
+    WHEN coalesce(latest_status = 'FROZEN' AND latest_frozen_to IS NULL, false) THEN 'FROZEN'
+    WHEN next_cycle_start_date IS NOT NULL OR coalesce({_AS_OF} > grace_end_date, false) THEN 'CHURNED'
+    ELSE 'OPEN' END AS outcome FROM base)
+SELECT provider_id, CAST(cycle_number AS BIGINT) AS cycle_number, program_id, cycle_length_months,
+  grace_period_days, cycle_start_date, cycle_end_date, grace_end_date, next_cycle_start_date,
+  CASE WHEN cycle_number = 1 THEN 'NEW'
+       WHEN lag(outcome) OVER (PARTITION BY provider_id ORDER BY cycle_start_date) IN ('CHURNED', 'CANCELLED')
+       THEN 'REACTIVATED' ELSE 'RENEWAL' END AS start_event,
+  outcome,
+  CASE WHEN outcome = 'CANCELLED' THEN cd WHEN outcome = 'CHURNED' THEN grace_end_date + 1 END AS churn_date
+FROM judged
+"""
+
+SUBSCRIPTION_EVENTS_SQL = _mapped_rows(None) + """,
+implied AS (
+  SELECT provider_id, current_cycle_start_date AS cycle_start_date, 'OPEN' AS event_type,
+         current_cycle_start_date AS event_date, updated_at FROM rows
+  UNION ALL SELECT provider_id, current_cycle_start_date, 'PAUSE', frozen_from_date, updated_at FROM rows
+  WHERE frozen_from_date IS NOT NULL
+  UNION ALL SELECT provider_id, current_cycle_start_date, 'RESUME', frozen_to_date, updated_at FROM rows
+  WHERE frozen_to_date IS NOT NULL
+  UNION ALL SELECT provider_id, current_cycle_start_date, 'CANCEL', CAST(updated_at AS DATE), updated_at FROM rows
+  WHERE current_subscription_status = 'CANCELLED'),
+programs AS (SELECT provider_id, current_cycle_start_date AS cycle_start_date, program_id FROM rows
+             QUALIFY row_number() OVER (PARTITION BY provider_id, current_cycle_start_date
+                                        ORDER BY CYCLE_ROW_ORDER) = 1)
+SELECT i.provider_id, i.cycle_start_date, i.event_type, i.event_date, p.program_id, min(i.updated_at) AS ldts
+FROM implied i LEFT JOIN programs p
+  ON i.provider_id = p.provider_id AND i.cycle_start_date IS NOT DISTINCT FROM p.cycle_start_date
+GROUP BY ALL
+"""
+
+SUBSCRIPTION_EVENTS_SQL = SUBSCRIPTION_EVENTS_SQL.replace("CYCLE_ROW_ORDER", _CYCLE_ROW_ORDER)
+
+PROVIDER_PROGRAM_LINK_SQL = _mapped_rows(None) + f"""
+SELECT provider_id, program_id, {_digest([_part('provider_id'), _part('program_id')])} AS link_hash_key,
+  min(updated_at) AS ldts
+FROM rows WHERE program_id IS NOT NULL GROUP BY provider_id, program_id
+"""
+
+DIM_PROGRAM_CYCLE_SQL = f"""
+WITH cycles AS ({SUBSCRIPTION_CYCLES_SQL}),
+used AS (SELECT program_id, count(DISTINCT provider_id) AS n FROM cycles WHERE program_id IS NOT NULL GROUP BY ALL)
+SELECT p.program_id, order_type, program_name, cycle_length_months, grace_period_days, is_auto_renew, is_active,
+  coalesce(u.n, 0) AS providers_count
+FROM ({STAGED_PROGRAMS_SQL}) p LEFT JOIN used u USING (program_id)
+"""
+
+PAYMENTS_IN_CYCLE_SQL = f"""
+WITH cycles AS ({SUBSCRIPTION_CYCLES_SQL}),
+fact AS ({CURRENT_PAYMENT_FACT_SQL})
+SELECT f.payment_id, f.provider_id, c.cycle_number, f.order_id, f.payment_date, f.total_amount, f.profit_amount,
+  f.copay_amount, f.insurance_amount, f.is_refund
+FROM fact f JOIN cycles c ON f.provider_id = c.provider_id AND f.payment_date >= c.cycle_start_date
+  AND f.payment_date < coalesce(least(c.cycle_end_date, c.next_cycle_start_date), c.cycle_end_date)
+WHERE f.provider_id IS NOT NULL AND f.payment_date IS NOT NULL
+"""
+
+_PROFILE = ("npi", "first_name", "last_name", "city", "state", "email_sha256", "phone_sha256", "is_active")
+
+PROVIDER_PROFILE_HISTORY_SQL = f"""
+WITH ordered AS (
+  SELECT *, row_number() OVER w AS pos,
+    ({' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in _PROFILE)}) AS changed
+  FROM ({STAGED_PROVIDERS_SQL}) s
+  WINDOW w AS (PARTITION BY provider_id ORDER BY updated_at ASC NULLS FIRST, created_at ASC NULLS FIRST,
+               {', '.join(f'{c} ASC NULLS FIRST' for c in _PROFILE)})),
+kept AS (SELECT * FROM ordered WHERE pos = 1 OR changed
+         QUALIFY row_number() OVER (PARTITION BY provider_id, updated_at ORDER BY pos DESC) = 1)
+SELECT provider_id, updated_at AS valid_from,
+  coalesce(lead(updated_at) OVER (PARTITION BY provider_id ORDER BY updated_at), TIMESTAMP '9999-12-31 00:00:00')
+    AS valid_to,
+  lead(updated_at) OVER (PARTITION BY provider_id ORDER BY updated_at) IS NULL AS is_current,
+  {', '.join(_PROFILE)}
+FROM kept
+"""
+
+REFERENCE_SQL.update({
+    "conform_providers": CONFORM_PROVIDERS_SQL,
+    "provider_source_conflicts": PROVIDER_SOURCE_CONFLICTS_SQL,
+    "subscription_cycles": SUBSCRIPTION_CYCLES_SQL,
+    "subscription_events": SUBSCRIPTION_EVENTS_SQL,
+    "provider_program_link": PROVIDER_PROGRAM_LINK_SQL,
+    "dim_program_cycle": DIM_PROGRAM_CYCLE_SQL,
+    "payments_in_cycle": PAYMENTS_IN_CYCLE_SQL,
+    "provider_profile_history": PROVIDER_PROFILE_HISTORY_SQL,
+})

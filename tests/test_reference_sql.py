@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsevault.plans import ingestion, marts, quality, staging, vault
+from pulsevault.plans import ingestion, marts, providers, quality, staging, subscriptions, vault
 from pulsevault.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -29,6 +29,14 @@ QUERIES = {
     "vault_links": vault.vault_links_from_tables,
     "vault_hubs": vault.vault_hubs_from_tables,
     "provider_daily_metrics": marts.provider_daily_metrics_from_tables,
+    "conform_providers": providers.conform_providers_from_tables,
+    "provider_source_conflicts": providers.provider_source_conflicts_from_tables,
+    "provider_profile_history": providers.provider_profile_history_from_tables,
+    "subscription_cycles": subscriptions.subscription_cycles_from_tables,
+    "subscription_events": subscriptions.subscription_events_from_tables,
+    "provider_program_link": subscriptions.provider_program_link_from_tables,
+    "dim_program_cycle": subscriptions.dim_program_cycle_from_tables,
+    "payments_in_cycle": subscriptions.payments_in_cycle_from_tables,
 }
 
 
