@@ -418,7 +418,7 @@ _AS_OF = "DATE '2026-07-01'"
 _CYCLE_ROW_ORDER = _latest_order((*STAGED_CRM_COLUMNS, "provider_id"), ["provider_id", "current_cycle_start_date"],
                                  ["updated_at", "program_id"])
 
-SUBSCRIPTION_CYCLES_SQL = _mapped_rows(f"CAST({_AS_OF} AS TIMESTAMP)") + f""",
+_CYCLE_CTES = _mapped_rows(f"CAST({_AS_OF} AS TIMESTAMP)") + f""",
 latest AS (SELECT provider_id, current_cycle_start_date AS cycle_start_date, program_id,
                   current_cycle_end_date AS cycle_end_date, current_subscription_status AS latest_status,
                   frozen_to_date AS latest_frozen_to
@@ -439,7 +439,8 @@ judged AS (SELECT *, CASE
     WHEN coalesce(next_cycle_start_date <= grace_end_date, false) THEN 'RENEWED'
     WHEN coalesce(latest_status = 'FROZEN' AND latest_frozen_to IS NULL, false) THEN 'FROZEN'
     WHEN next_cycle_start_date IS NOT NULL OR coalesce({_AS_OF} > grace_end_date, false) THEN 'CHURNED'
-    ELSE 'OPEN' END AS outcome FROM base)
+    ELSE 'OPEN' END AS outcome FROM base),
+cycles AS (
 SELECT provider_id, CAST(cycle_number AS BIGINT) AS cycle_number, program_id, cycle_length_months,
   grace_period_days, cycle_start_date, cycle_end_date, grace_end_date, next_cycle_start_date,
   CASE WHEN cycle_number = 1 THEN 'NEW'
@@ -447,8 +448,10 @@ SELECT provider_id, CAST(cycle_number AS BIGINT) AS cycle_number, program_id, cy
        THEN 'REACTIVATED' ELSE 'RENEWAL' END AS start_event,
   outcome,
   CASE WHEN outcome = 'CANCELLED' THEN cd WHEN outcome = 'CHURNED' THEN grace_end_date + 1 END AS churn_date
-FROM judged
-"""
+FROM judged)"""
+
+SUBSCRIPTION_CYCLES_SQL = _CYCLE_CTES + "\nSELECT * FROM cycles"
+
 
 SUBSCRIPTION_EVENTS_SQL = _mapped_rows(None) + """,
 implied AS (
@@ -485,15 +488,17 @@ SELECT p.program_id, order_type, program_name, cycle_length_months, grace_period
 FROM ({STAGED_PROGRAMS_SQL}) p LEFT JOIN used u USING (program_id)
 """
 
-PAYMENTS_IN_CYCLE_SQL = f"""
-WITH cycles AS ({SUBSCRIPTION_CYCLES_SQL}),
-fact AS ({CURRENT_PAYMENT_FACT_SQL})
+_IN_CYCLE_CTE = f"""
+fact AS ({CURRENT_PAYMENT_FACT_SQL}),
+in_cycle AS (
 SELECT f.payment_id, f.provider_id, c.cycle_number, f.order_id, f.payment_date, f.total_amount, f.profit_amount,
   f.copay_amount, f.insurance_amount, f.is_refund
 FROM fact f JOIN cycles c ON f.provider_id = c.provider_id AND f.payment_date >= c.cycle_start_date
   AND f.payment_date < coalesce(least(c.cycle_end_date, c.next_cycle_start_date), c.cycle_end_date)
-WHERE f.provider_id IS NOT NULL AND f.payment_date IS NOT NULL
-"""
+WHERE f.provider_id IS NOT NULL AND f.payment_date IS NOT NULL)"""
+
+PAYMENTS_IN_CYCLE_SQL = _CYCLE_CTES + ",\n" + _IN_CYCLE_CTE + "\nSELECT * FROM in_cycle"
+
 
 _PROFILE = ("npi", "first_name", "last_name", "city", "state", "email_sha256", "phone_sha256", "is_active")
 
@@ -524,3 +529,158 @@ REFERENCE_SQL.update({
     "payments_in_cycle": PAYMENTS_IN_CYCLE_SQL,
     "provider_profile_history": PROVIDER_PROFILE_HISTORY_SQL,
 })
+
+
+# Monthly history and its risk view, as of 2026-07-01 (last month June 2026).
+_HISTORY_CTES = _CYCLE_CTES + ",\n" + _IN_CYCLE_CTE + f""",
+names AS (SELECT * FROM ({CONFORM_PROVIDERS_SQL}) WHERE provider_id IS NOT NULL),
+freezes AS (SELECT DISTINCT provider_id, current_cycle_start_date AS cycle_start_date, frozen_from_date, frozen_to_date
+            FROM rows WHERE frozen_from_date IS NOT NULL AND current_cycle_start_date IS NOT NULL),
+bounded AS (SELECT *, least(DATE '2026-06-01',
+                            (date_trunc('month', next_cycle_start_date) - INTERVAL 1 MONTH)::DATE,
+                            date_trunc('month', churn_date)::DATE) AS end_m FROM cycles),
+months AS (SELECT *, unnest(generate_series(date_trunc('month', cycle_start_date)::DATE, end_m,
+                                            INTERVAL 1 MONTH))::DATE AS period_month
+           FROM bounded WHERE date_trunc('month', cycle_start_date)::DATE <= end_m),
+evald AS (SELECT *, last_day(period_month) AS eval_date FROM months),
+flags AS (SELECT m.provider_id, m.period_month,
+            bool_or(f.frozen_from_date <= m.eval_date AND (f.frozen_to_date IS NULL OR f.frozen_to_date > m.eval_date))
+              AS frozen_at_eval,
+            bool_or(date_trunc('month', f.frozen_from_date)::DATE = m.period_month) AS freeze_began
+          FROM evald m JOIN freezes f ON m.provider_id = f.provider_id AND m.cycle_start_date = f.cycle_start_date
+          GROUP BY ALL),
+judged_months AS (
+  SELECT m.*, coalesce(churn_date <= eval_date, false) AS churned,
+    coalesce(fl.frozen_at_eval, false) AS frozen_at_eval, coalesce(fl.freeze_began, false) AS freeze_began
+  FROM evald m LEFT JOIN flags fl USING (provider_id, period_month)),
+graced AS (SELECT *, (NOT churned) AND coalesce(cycle_end_date < eval_date AND eval_date <= grace_end_date, false)
+                     AS is_in_grace_period FROM judged_months),
+cyc_rev AS (SELECT g.provider_id, g.period_month, sum(i.total_amount) AS rev, sum(i.profit_amount) AS profit
+            FROM graced g JOIN in_cycle i ON g.provider_id = i.provider_id AND g.cycle_number = i.cycle_number
+              AND i.payment_date <= g.eval_date GROUP BY ALL),
+life_rev AS (SELECT g.provider_id, g.period_month, sum(f.total_amount) AS rev
+             FROM graced g JOIN fact f ON g.provider_id = f.provider_id AND f.payment_date <= g.eval_date
+             WHERE f.payment_date IS NOT NULL GROUP BY ALL),
+history AS (
+  SELECT g.provider_id,
+    CASE WHEN n.first_name IS NULL AND n.last_name IS NULL THEN NULL
+         ELSE concat_ws(' ', n.first_name, n.last_name) END AS provider_name,
+    n.npi, n.state, p.program_name, g.cycle_length_months, g.period_month,
+    CASE WHEN date_trunc('month', churn_date)::DATE = period_month AND outcome = 'CANCELLED' THEN 'CANCELLED'
+         WHEN date_trunc('month', churn_date)::DATE = period_month AND outcome = 'CHURNED' THEN 'EXPIRED'
+         WHEN date_trunc('month', g.cycle_start_date)::DATE = period_month THEN start_event
+         WHEN freeze_began THEN 'FROZEN'
+         WHEN date_trunc('month', g.cycle_end_date)::DATE = period_month THEN 'EXPIRING_THIS_MONTH'
+         WHEN is_in_grace_period THEN 'UP_FOR_RENEWAL' END AS subscription_event_type,
+    CASE WHEN churned AND outcome = 'CANCELLED' THEN 'CANCELLED' WHEN churned THEN 'EXPIRED'
+         WHEN frozen_at_eval THEN 'FROZEN' ELSE 'ACTIVE' END AS subscription_status,
+    is_in_grace_period, CAST(g.cycle_end_date - g.eval_date AS BIGINT) AS days_to_cycle_end,
+    g.cycle_start_date AS current_cycle_start_date, g.cycle_end_date AS current_cycle_end_date,
+    CAST(coalesce(cr.rev, 0) AS DECIMAL(38,9)) AS cycle_revenue,
+    CAST(coalesce(lr.rev, 0) AS DECIMAL(38,9)) AS lifetime_revenue,
+    CAST(coalesce(cr.profit, 0) AS DECIMAL(38,9)) AS cycle_profit
+  FROM graced g
+  LEFT JOIN cyc_rev cr USING (provider_id, period_month)
+  LEFT JOIN life_rev lr USING (provider_id, period_month)
+  LEFT JOIN names n ON n.provider_id = g.provider_id
+  LEFT JOIN ({STAGED_PROGRAMS_SQL}) p ON p.program_id = g.program_id),
+scores AS (SELECT provider_id, period_month, churn_probability FROM churn_scores
+           QUALIFY row_number() OVER (PARTITION BY provider_id, period_month
+                                      ORDER BY scored_at DESC NULLS LAST, churn_probability DESC NULLS LAST,
+                                               model_version DESC NULLS LAST) = 1),
+churn_months AS (SELECT DISTINCT provider_id, date_trunc('month', churn_date)::DATE AS period_month FROM cycles
+                 WHERE churn_date IS NOT NULL),
+risk AS (
+  SELECT h.*, s.churn_probability,
+    CASE WHEN s.churn_probability >= 0 AND s.churn_probability < 0.15 THEN '<15%'
+         WHEN s.churn_probability >= 0.15 AND s.churn_probability < 0.35 THEN '15–35%'
+         WHEN s.churn_probability >= 0.35 AND s.churn_probability <= 0.60 THEN '35–60%'
+         WHEN s.churn_probability > 0.60 AND s.churn_probability <= 1 THEN '>60%' END AS churn_probability_band,
+    CASE WHEN cm.provider_id IS NOT NULL THEN 'CHURNED'
+         WHEN h.is_in_grace_period OR h.subscription_status = 'FROZEN' OR coalesce(s.churn_probability > 0.60, false)
+         THEN 'AT_RISK' ELSE 'ACTIVE' END AS churn_label
+  FROM history h
+  LEFT JOIN scores s USING (provider_id, period_month)
+  LEFT JOIN churn_months cm USING (provider_id, period_month)),
+risk_banded AS (
+  SELECT provider_id, period_month, provider_name, npi, state, program_name, cycle_length_months,
+    subscription_event_type, subscription_status, is_in_grace_period, days_to_cycle_end, current_cycle_start_date,
+    current_cycle_end_date, cycle_revenue, lifetime_revenue, churn_probability, churn_probability_band, churn_label,
+    CAST(cycle_profit AS DOUBLE) * CASE WHEN churn_label = 'CHURNED' THEN 1.0 ELSE churn_probability END
+      AS lost_profit_expected
+  FROM risk)"""
+
+PROVIDER_SUBSCRIPTION_HISTORY_SQL = _HISTORY_CTES + """
+SELECT provider_id, provider_name, npi, state, program_name, cycle_length_months, period_month,
+  subscription_event_type, subscription_status, is_in_grace_period, days_to_cycle_end, current_cycle_start_date,
+  current_cycle_end_date, cycle_revenue, lifetime_revenue FROM history"""
+
+RISK_BANDED_HISTORY_SQL = _HISTORY_CTES + "\nSELECT * FROM risk_banded"
+
+_MEASURES = """count(DISTINCT provider_id) AS providers_count, count(*) AS records_count,
+  coalesce(sum(lost_profit_expected), 0.0) AS total_lost_profit,
+  CAST(coalesce(sum(cycle_revenue), 0) AS DECIMAL(38,9)) AS total_cycle_revenue,
+  count(*) FILTER (WHERE subscription_event_type = 'NEW') AS new_subscriptions_count,
+  count(*) FILTER (WHERE subscription_event_type = 'RENEWAL') AS renewals_count,
+  count(*) FILTER (WHERE subscription_event_type = 'REACTIVATED') AS reactivated_subscriptions_count,
+  count(*) FILTER (WHERE subscription_status = 'FROZEN') AS frozen_subscriptions_count,
+  count(*) FILTER (WHERE subscription_event_type = 'UP_FOR_RENEWAL') AS up_for_renewal_count,
+  count(*) FILTER (WHERE subscription_event_type = 'EXPIRING_THIS_MONTH') AS expiring_this_month_count,
+  count(*) FILTER (WHERE churn_label = 'CHURNED') AS churned_providers_count,
+  CASE WHEN count(DISTINCT provider_id) > 0
+       THEN CAST(count(*) FILTER (WHERE churn_label = 'CHURNED') AS DOUBLE) / count(DISTINCT provider_id) END
+    AS overall_churn_rate,
+  count(*) FILTER (WHERE is_in_grace_period) AS providers_in_grace_period_count,
+  count(*) FILTER (WHERE churn_probability_band = '>60%') AS high_risk_providers_count,
+  coalesce(sum(lost_profit_expected) FILTER (WHERE churn_probability_band = '>60%'), 0.0) AS high_risk_lost_profit,
+  avg(churn_probability) AS avg_churn_probability"""
+
+HISTORY_MEASURES_BY_MONTH_SQL = _HISTORY_CTES + f"""
+SELECT period_month, {_MEASURES} FROM risk_banded GROUP BY period_month"""
+
+HISTORY_MEASURES_BY_STATE_CYCLE_SQL = _HISTORY_CTES + f"""
+SELECT state, cycle_length_months, {_MEASURES} FROM risk_banded GROUP BY state, cycle_length_months"""
+
+OVERVIEW_KPIS_SQL = _HISTORY_CTES + """
+SELECT count(*) FILTER (WHERE subscription_event_type = 'NEW') AS kpi_new_subs,
+  count(*) FILTER (WHERE subscription_event_type = 'RENEWAL') AS kpi_renewals,
+  count(*) FILTER (WHERE subscription_event_type = 'REACTIVATED') AS kpi_reactivated,
+  count(*) FILTER (WHERE subscription_status = 'FROZEN') AS kpi_frozen,
+  count(*) FILTER (WHERE subscription_event_type = 'UP_FOR_RENEWAL') AS kpi_up_for_renewal,
+  count(*) FILTER (WHERE subscription_event_type = 'EXPIRING_THIS_MONTH') AS kpi_expiring_this_month,
+  CASE WHEN count(DISTINCT provider_id) > 0
+       THEN CAST(count(*) FILTER (WHERE churn_label = 'CHURNED') AS DOUBLE) / count(DISTINCT provider_id) END
+    AS kpi_churn_rate,
+  coalesce(sum(lost_profit_expected), 0.0) AS kpi_lost_profit
+FROM risk_banded"""
+
+CHURN_PROBABILITY_BAND_COUNTS_SQL = _HISTORY_CTES + """
+SELECT churn_probability_band,
+  CAST(CASE churn_probability_band WHEN '<15%' THEN 1 WHEN '15–35%' THEN 2 WHEN '35–60%' THEN 3
+       WHEN '>60%' THEN 4 END AS INTEGER) AS band_order,
+  count(*) AS providers_by_band
+FROM risk_banded GROUP BY churn_probability_band"""
+
+CHURN_MONTHLY_SQL = _HISTORY_CTES + """,
+monthly_pay AS (SELECT provider_id, date_trunc('month', payment_date)::DATE AS period_month,
+                  sum(total_amount) AS m_rev, sum(profit_amount) AS m_profit
+                FROM fact WHERE provider_id IS NOT NULL AND payment_date IS NOT NULL GROUP BY ALL)
+SELECT period_month, cycle_length_months, state, count(DISTINCT provider_id) AS providers,
+  count(*) FILTER (WHERE churn_label = 'CHURNED') AS churned_rows,
+  CAST(count(*) FILTER (WHERE churn_label = 'CHURNED') AS DOUBLE) / count(DISTINCT provider_id) AS churn_rate,
+  CAST(coalesce(sum(cycle_revenue), 0) AS DECIMAL(38,9)) AS cycle_revenue_total,
+  coalesce(sum(lost_profit_expected), 0.0) AS lost_profit_total,
+  CAST(coalesce(sum(m_rev), 0) AS DECIMAL(38,9)) AS monthly_revenue,
+  CAST(coalesce(sum(m_profit), 0) AS DECIMAL(38,9)) AS monthly_profit
+FROM risk_banded LEFT JOIN monthly_pay USING (provider_id, period_month)
+GROUP BY period_month, cycle_length_months, state"""
+
+REFERENCE_SQL.update({
+    "provider_subscription_history": PROVIDER_SUBSCRIPTION_HISTORY_SQL,
+    "risk_banded_history": RISK_BANDED_HISTORY_SQL,
+    "history_measures_by_month": HISTORY_MEASURES_BY_MONTH_SQL,
+    "history_measures_by_state_cycle": HISTORY_MEASURES_BY_STATE_CYCLE_SQL,
+    "overview_kpis": OVERVIEW_KPIS_SQL,
+    "churn_probability_band_counts": CHURN_PROBABILITY_BAND_COUNTS_SQL,
+    "churn_monthly": CHURN_MONTHLY_SQL,
+})

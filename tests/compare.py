@@ -29,14 +29,11 @@ def _norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
-    if isinstance(v, decimal.Decimal):
-        return ("n", round(float(v), 6))
-    if isinstance(v, float):
-        return ("n", None if math.isnan(v) else round(v, 6))
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, int):
-        return ("n", float(v))
+    if isinstance(v, (decimal.Decimal, float, int)):
+        f = float(v)
+        return ("n", None if math.isnan(f) else f)
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if v is None:
@@ -44,8 +41,19 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _key(row) -> str:
+    """Sort key with numbers coarsened, so float noise cannot reorder rows."""
+    return repr(tuple((t, round(x, 3)) if t == "n" and x is not None else (t, x) for t, x in row))
+
+
 def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def _same(a, b) -> bool:
+    if a[0] == b[0] == "n" and a[1] is not None and b[1] is not None:
+        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same_rows(spark_df, cols: list[str], rows: list[tuple]) -> None:
@@ -53,5 +61,5 @@ def assert_same_rows(spark_df, cols: list[str], rows: list[tuple]) -> None:
     got = normalised([tuple(r) for r in spark_df.collect()])
     want = normalised(rows)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if len(g) != len(w) or not all(map(_same, g, w))]
     assert not diff, diff[:3]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsevault.plans import ingestion, marts, providers, quality, staging, subscriptions, vault
+from pulsevault.plans import dashboards, history, ingestion, marts, providers, quality, staging, subscriptions, vault
 from pulsevault.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -37,6 +37,13 @@ QUERIES = {
     "provider_program_link": subscriptions.provider_program_link_from_tables,
     "dim_program_cycle": subscriptions.dim_program_cycle_from_tables,
     "payments_in_cycle": subscriptions.payments_in_cycle_from_tables,
+    "provider_subscription_history": history.provider_subscription_history_from_tables,
+    "risk_banded_history": history.risk_banded_history_from_tables,
+    "history_measures_by_month": dashboards.history_measures_by_month_from_tables,
+    "history_measures_by_state_cycle": dashboards.history_measures_by_state_cycle_from_tables,
+    "overview_kpis": dashboards.overview_kpis_from_tables,
+    "churn_probability_band_counts": dashboards.churn_probability_band_counts_from_tables,
+    "churn_monthly": marts.churn_monthly_from_tables,
 }
 
 
