@@ -418,7 +418,9 @@ _AS_OF = "DATE '2026-07-01'"
 _CYCLE_ROW_ORDER = _latest_order((*STAGED_CRM_COLUMNS, "provider_id"), ["provider_id", "current_cycle_start_date"],
                                  ["updated_at", "program_id"])
 
-_CYCLE_CTES = _mapped_rows(f"CAST({_AS_OF} AS TIMESTAMP)") + f""",
+def _cycle_ctes(as_of: str) -> str:
+    """CTEs ending in ``cycles``: CRM rows before ``as_of`` mapped to providers, judged at ``as_of``."""
+    return _mapped_rows(f"CAST({as_of} AS TIMESTAMP)") + f""",
 latest AS (SELECT provider_id, current_cycle_start_date AS cycle_start_date, program_id,
                   current_cycle_end_date AS cycle_end_date, current_subscription_status AS latest_status,
                   frozen_to_date AS latest_frozen_to
@@ -438,7 +440,7 @@ judged AS (SELECT *, CASE
     WHEN cd IS NOT NULL THEN 'CANCELLED'
     WHEN coalesce(next_cycle_start_date <= grace_end_date, false) THEN 'RENEWED'
     WHEN coalesce(latest_status = 'FROZEN' AND latest_frozen_to IS NULL, false) THEN 'FROZEN'
-    WHEN next_cycle_start_date IS NOT NULL OR coalesce({_AS_OF} > grace_end_date, false) THEN 'CHURNED'
+    WHEN next_cycle_start_date IS NOT NULL OR coalesce({as_of} > grace_end_date, false) THEN 'CHURNED'
     ELSE 'OPEN' END AS outcome FROM base),
 cycles AS (
 SELECT provider_id, CAST(cycle_number AS BIGINT) AS cycle_number, program_id, cycle_length_months,
@@ -450,6 +452,8 @@ SELECT provider_id, CAST(cycle_number AS BIGINT) AS cycle_number, program_id, cy
   CASE WHEN outcome = 'CANCELLED' THEN cd WHEN outcome = 'CHURNED' THEN grace_end_date + 1 END AS churn_date
 FROM judged)"""
 
+
+_CYCLE_CTES = _cycle_ctes(_AS_OF)
 SUBSCRIPTION_CYCLES_SQL = _CYCLE_CTES + "\nSELECT * FROM cycles"
 
 
@@ -684,3 +688,228 @@ REFERENCE_SQL.update({
     "churn_probability_band_counts": CHURN_PROBABILITY_BAND_COUNTS_SQL,
     "churn_monthly": CHURN_MONTHLY_SQL,
 })
+
+
+# Point-in-time churn features at snapshot 2026-01-01.
+
+_S = "DATE '2026-01-01'"
+_S_TS = "TIMESTAMP '2026-01-01 00:00:00'"
+_FEATURE_CTES = _cycle_ctes(_S) + f""",
+fact_s AS (SELECT * FROM ({_FACT_SELECT} FROM ({_LATEST_VERSION.replace("CUTOFF_BOUND", _S_TS)})) x
+           WHERE provider_id IS NOT NULL AND payment_date < {_S}),
+population AS (SELECT DISTINCT provider_id FROM cycles WHERE cycle_start_date < {_S}),
+cur AS (SELECT * FROM cycles WHERE cycle_start_date < {_S}
+        QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY cycle_start_date DESC) = 1),
+assigned AS (SELECT f.*, c.cycle_number FROM fact_s f JOIN cycles c ON f.provider_id = c.provider_id
+             AND f.payment_date >= c.cycle_start_date
+             AND f.payment_date < coalesce(least(c.cycle_end_date, c.next_cycle_start_date), c.cycle_end_date)),
+orders AS (SELECT provider_id, order_id, min(payment_date) AS order_date FROM fact_s WHERE order_id IS NOT NULL
+           GROUP BY ALL)"""
+
+
+def _totals(src: str, prefix: str) -> str:
+    return f"""SELECT provider_id, count(DISTINCT order_id) AS {prefix}_orders_count, count(*) AS {prefix}_payments_count,
+      coalesce(sum(total_amount), 0) AS rev, coalesce(sum(profit_amount), 0) AS profit,
+      coalesce(sum(copay_amount), 0) AS copay, coalesce(sum(insurance_amount), 0) AS insurance,
+      coalesce(sum(total_amount) FILTER (WHERE is_refund), 0) AS refund_amount,
+      count(*) FILTER (WHERE is_refund) AS refund_count FROM {src} GROUP BY provider_id"""
+
+
+def _share(num: str) -> str:
+    return f"CASE WHEN coalesce(t.rev, 0) <> 0 THEN CAST(t.{num} AS DOUBLE) / CAST(t.rev AS DOUBLE) END"
+
+
+def _per_order_sql(total: str, orders: str) -> str:
+    return (f"CASE WHEN coalesce({orders}, 0) > 0 THEN CAST(round(CAST({total} AS DECIMAL(38,9)) / {orders}, 9) "
+            f"AS DECIMAL(38,9)) END")
+
+
+_M = "CAST(coalesce({}, 0) AS DECIMAL(38,9))"
+
+FEATURES_PROFILE_SQL = _FEATURE_CTES + f"""
+SELECT p.provider_id, m.npi, m.state, m.city, o.onboard AS provider_onboard_date,
+  CAST({_S} - o.onboard AS BIGINT) AS provider_tenure_days
+FROM population p
+LEFT JOIN (SELECT * FROM conformed WHERE provider_id IS NOT NULL) m USING (provider_id)
+LEFT JOIN (SELECT provider_id, min(cycle_start_date) AS onboard FROM cycles WHERE cycle_start_date < {_S}
+           GROUP BY ALL) o USING (provider_id)"""
+
+FEATURES_PROGRAM_MIX_SQL = _FEATURE_CTES + f"""
+SELECT provider_id, count(*) AS total_cycles_for_provider, count(DISTINCT program_id) AS distinct_programs_count,
+  count(DISTINCT program_id) = 1 AS is_single_program_provider
+FROM cycles WHERE cycle_start_date < {_S} GROUP BY provider_id"""
+
+FEATURES_LIFETIME_SQL = _FEATURE_CTES + f""",
+t AS ({_totals('fact_s', 'lifetime')})
+SELECT p.provider_id, coalesce(t.lifetime_orders_count, 0) AS lifetime_orders_count,
+  coalesce(t.lifetime_payments_count, 0) AS lifetime_payments_count,
+  {_M.format('t.rev')} AS lifetime_revenue_total, {_M.format('t.profit')} AS lifetime_profit_total,
+  {_M.format('t.refund_amount')} AS lifetime_refund_amount, coalesce(t.refund_count, 0) AS lifetime_refund_count,
+  {_share('profit')} AS lifetime_profit_margin_pct,
+  {_per_order_sql('t.rev', 't.lifetime_orders_count')} AS lifetime_avg_order_value,
+  {_share('copay')} AS lifetime_copay_share_pct, {_share('insurance')} AS lifetime_insurance_share_pct
+FROM population p LEFT JOIN t USING (provider_id)"""
+
+FEATURES_CYCLE_PAYMENTS_SQL = _FEATURE_CTES + f""",
+in_cur AS (SELECT a.* FROM assigned a JOIN cur c ON a.provider_id = c.provider_id AND a.cycle_number = c.cycle_number),
+t AS ({_totals('in_cur', 'cycle')})
+SELECT p.provider_id, coalesce(t.cycle_orders_count, 0) AS cycle_orders_count,
+  coalesce(t.cycle_payments_count, 0) AS cycle_payments_count,
+  {_M.format('t.rev')} AS cycle_revenue_total, {_M.format('t.profit')} AS cycle_profit_total,
+  {_share('profit')} AS cycle_profit_margin_pct,
+  {_M.format('t.copay')} AS cycle_copay_total, {_M.format('t.insurance')} AS cycle_insurance_total,
+  {_share('copay')} AS cycle_copay_share_pct, {_share('insurance')} AS cycle_insurance_share_pct,
+  {_M.format('t.refund_amount')} AS cycle_refund_amount, coalesce(t.refund_count, 0) AS cycle_refund_count,
+  {_per_order_sql('t.rev', 't.cycle_orders_count')} AS cycle_avg_order_value,
+  {_per_order_sql('t.profit', 't.cycle_orders_count')} AS cycle_avg_profit_per_order
+FROM population p LEFT JOIN t USING (provider_id)"""
+
+
+def _win(col: str, days: int) -> str:
+    return f"({col} >= {_S} - {days} AND {col} < {_S})"
+
+
+FEATURES_RECENT_WINDOWS_SQL = _FEATURE_CTES + f""",
+t AS (SELECT provider_id,
+  {', '.join(f"count(*) FILTER (WHERE {_win('payment_date', n)}) AS payments_{n}d_count" for n in (30, 60, 90))},
+  {', '.join(f"sum(total_amount) FILTER (WHERE {_win('payment_date', n)}) AS revenue_{n}d_total" for n in (30, 60, 90))},
+  {', '.join(f"sum(profit_amount) FILTER (WHERE {_win('payment_date', n)}) AS profit_{n}d_total" for n in (30, 60, 90))},
+  count(*) FILTER (WHERE {_win('payment_date', 90)} AND is_refund) AS refunds_90d_count,
+  sum(total_amount) FILTER (WHERE {_win('payment_date', 90)} AND is_refund) AS refunds_90d_amount
+  FROM fact_s GROUP BY provider_id)
+SELECT p.provider_id,
+  {', '.join(f"coalesce(t.payments_{n}d_count, 0) AS payments_{n}d_count" for n in (30, 60, 90))},
+  {', '.join(_M.format(f"t.revenue_{n}d_total") + f" AS revenue_{n}d_total" for n in (30, 60, 90))},
+  {', '.join(_M.format(f"t.profit_{n}d_total") + f" AS profit_{n}d_total" for n in (30, 60, 90))},
+  coalesce(t.refunds_90d_count, 0) AS refunds_90d_count, {_M.format('t.refunds_90d_amount')} AS refunds_90d_amount
+FROM population p LEFT JOIN t USING (provider_id)"""
+
+FEATURES_ORDER_CADENCE_SQL = _FEATURE_CTES + f""",
+gaps AS (SELECT provider_id, order_date,
+           order_date - lag(order_date) OVER (PARTITION BY provider_id ORDER BY order_date) AS gap FROM orders),
+t AS (SELECT provider_id, max(order_date) AS last_order_date,
+        CAST(round(avg(gap)) AS BIGINT) AS avg_life,
+        CAST(round(avg(gap) FILTER (WHERE {_win('order_date', 180)})) AS BIGINT) AS avg_180,
+        stddev_samp(gap) FILTER (WHERE {_win('order_date', 180)}) AS sd_180,
+        coalesce(bool_or(gap >= 60 AND {_win('order_date', 365)}), false) AS long_gap
+      FROM gaps GROUP BY provider_id)
+SELECT p.provider_id, CAST({_S} - t.last_order_date AS BIGINT) AS days_since_last_order, t.last_order_date,
+  t.avg_life AS avg_days_between_orders_lifetime, t.avg_180 AS avg_days_between_orders_180d,
+  t.sd_180 AS stddev_days_between_orders_180d, coalesce(t.long_gap, false) AS has_gap_over_60d_without_orders
+FROM population p LEFT JOIN t USING (provider_id)"""
+
+_M3 = f"CAST({_S} - INTERVAL 3 MONTH AS DATE)"
+_M6 = f"CAST({_S} - INTERVAL 6 MONTH AS DATE)"
+
+FEATURES_TREND_SQL = _FEATURE_CTES + f""",
+r AS (SELECT provider_id,
+        coalesce(sum(total_amount) FILTER (WHERE payment_date >= {_M3} AND payment_date < {_S}), 0) AS rl,
+        coalesce(sum(total_amount) FILTER (WHERE payment_date >= {_M6} AND payment_date < {_M3}), 0) AS rp
+      FROM fact_s GROUP BY provider_id),
+o AS (SELECT provider_id,
+        count(*) FILTER (WHERE order_date >= {_M3} AND order_date < {_S}) AS ol,
+        count(*) FILTER (WHERE order_date >= {_M6} AND order_date < {_M3}) AS op
+      FROM orders GROUP BY provider_id)
+SELECT p.provider_id,
+  CASE WHEN coalesce(r.rp, 0) <> 0 THEN (CAST(r.rl AS DOUBLE) - CAST(r.rp AS DOUBLE)) / CAST(r.rp AS DOUBLE) END
+    AS revenue_trend_3m_vs_prev3m,
+  CASE WHEN coalesce(o.op, 0) <> 0 THEN (CAST(o.ol AS DOUBLE) - CAST(o.op AS DOUBLE)) / CAST(o.op AS DOUBLE) END
+    AS orders_trend_3m_vs_prev3m
+FROM population p LEFT JOIN r USING (provider_id) LEFT JOIN o USING (provider_id)"""
+
+FEATURES_PREVIOUS_CYCLE_SQL = _FEATURE_CTES + f""",
+prior AS (SELECT c.provider_id, count(*) FILTER (WHERE c.cycle_number < k.cycle_number
+                                                 AND c.outcome IN ('CHURNED', 'CANCELLED')) AS n
+          FROM cycles c JOIN cur k USING (provider_id) WHERE c.cycle_start_date < {_S} GROUP BY ALL),
+prev AS (SELECT c.* FROM cycles c JOIN cur k ON c.provider_id = k.provider_id AND c.cycle_number = k.cycle_number - 1),
+prev_profit AS (SELECT a.provider_id, sum(a.profit_amount) AS profit FROM assigned a
+                JOIN prev v ON a.provider_id = v.provider_id AND a.cycle_number = v.cycle_number GROUP BY ALL)
+SELECT k.provider_id, coalesce(pr.n, 0) AS prior_churn_events_count, coalesce(pr.n, 0) > 0 AS has_prior_churn,
+  k.cycle_number > 1 AS has_previous_cycle, v.cycle_length_months AS previous_cycle_length_months,
+  CASE WHEN v.provider_id IS NOT NULL THEN {_M.format('pp.profit')} END AS previous_cycle_profit_total,
+  v.outcome IN ('CHURNED', 'CANCELLED') AS previous_cycle_churned
+FROM cur k LEFT JOIN prior pr USING (provider_id) LEFT JOIN prev v USING (provider_id)
+LEFT JOIN prev_profit pp ON pp.provider_id = k.provider_id"""
+
+FEATURES_CURRENT_CYCLE_SQL = _FEATURE_CTES + f""",
+status AS (SELECT provider_id, current_subscription_status FROM rows
+           QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY {_latest_order(
+               ("npi", *[c for c in STAGED_CRM_COLUMNS if c != "npi"], "provider_id"), ["provider_id"],
+               ["updated_at", "created_at"])}) = 1),
+last_freezes AS (SELECT r.provider_id, max(r.frozen_from_date) AS last_freeze FROM rows r
+           JOIN cur k ON r.provider_id = k.provider_id AND r.current_cycle_start_date = k.cycle_start_date
+           WHERE r.frozen_from_date < {_S} GROUP BY ALL)
+SELECT k.provider_id, k.program_id, k.cycle_length_months, k.cycle_start_date, k.cycle_end_date,
+  date_trunc('month', k.cycle_start_date)::DATE AS cycle_start_month,
+  date_trunc('month', k.cycle_end_date)::DATE AS cycle_end_month, k.grace_period_days,
+  CAST(k.cycle_end_date - k.cycle_start_date AS BIGINT) AS days_in_cycle, k.cycle_number AS cycle_number_for_provider,
+  CAST({_S} - k.cycle_start_date AS BIGINT) AS days_since_cycle_start,
+  CAST(k.cycle_end_date - {_S} AS BIGINT) AS days_to_cycle_end,
+  coalesce(k.cycle_end_date <= {_S} AND {_S} <= k.cycle_end_date + CAST(k.grace_period_days AS INTEGER), false)
+    AS is_in_grace_period,
+  s.current_subscription_status, CAST({_S} - f.last_freeze AS BIGINT) AS days_since_freeze
+FROM cur k LEFT JOIN status s USING (provider_id) LEFT JOIN last_freezes f USING (provider_id)"""
+
+FEATURES_CRM_ENGAGEMENT_SQL = _FEATURE_CTES + f""",
+acts AS (SELECT a.*, CAST(a.activity_at AS DATE) AS day, upper(trim(kind, ' ')) AS k, upper(trim(outcome, ' ')) AS o,
+           upper(trim(topic, ' ')) AS tp
+         FROM (SELECT * FROM crm_activities QUALIFY row_number() OVER (PARTITION BY activity_id) = 1) a
+         JOIN population USING (provider_id) WHERE a.activity_at < {_S_TS}),
+t AS (SELECT provider_id, max(day) AS last_day,
+        count(*) FILTER (WHERE {_win('day', 30)}) AS i30, count(*) FILTER (WHERE {_win('day', 90)}) AS i90,
+        count(*) FILTER (WHERE {_win('day', 180)}) AS i180,
+        count(*) FILTER (WHERE {_win('day', 90)} AND k = 'MEETING') AS m90,
+        count(*) FILTER (WHERE {_win('day', 90)} AND k = 'EMAIL') AS e90,
+        count(*) FILTER (WHERE {_win('day', 90)} AND k = 'CALL') AS c90,
+        count(*) FILTER (WHERE k = 'TASK' AND (closed_at IS NULL OR closed_at >= {_S_TS})) AS open_tasks,
+        count(*) FILTER (WHERE k = 'TASK' AND (closed_at IS NULL OR closed_at >= {_S_TS}) AND due_date < {_S})
+          AS overdue,
+        coalesce(bool_or({_win('day', 90)} AND k = 'MEETING' AND o = 'SUCCESSFUL'), false) AS good_meeting,
+        coalesce(bool_or({_win('day', 90)} AND tp = 'RENEWAL' AND o = 'FAILED'), false) AS failed_renewal
+      FROM acts GROUP BY provider_id)
+SELECT p.provider_id, t.last_day AS crm_last_contact_date,
+  CAST({_S} - t.last_day AS BIGINT) AS days_since_last_crm_contact,
+  coalesce(t.i30, 0) AS crm_interactions_30d_count, coalesce(t.i90, 0) AS crm_interactions_90d_count,
+  coalesce(t.i180, 0) AS crm_interactions_180d_count, coalesce(t.m90, 0) AS crm_meetings_90d_count,
+  coalesce(t.e90, 0) AS crm_emails_90d_count, coalesce(t.c90, 0) AS crm_calls_logged_90d_count,
+  coalesce(t.open_tasks, 0) AS crm_open_tasks_count, coalesce(t.overdue, 0) AS crm_overdue_tasks_count,
+  coalesce(t.good_meeting, false) AS has_recent_successful_meeting,
+  coalesce(t.failed_renewal, false) AS has_recent_failed_renewal_conversation
+FROM population p LEFT JOIN t USING (provider_id)"""
+
+FEATURES_CALL_CENTER_SQL = _FEATURE_CTES + f""",
+calls AS (SELECT c.*, CAST(c.call_at AS DATE) AS day, upper(trim(direction, ' ')) AS dir FROM call_logs c
+          JOIN population USING (provider_id) WHERE c.call_at < {_S_TS}),
+t AS (SELECT provider_id, max(day) AS last_day,
+        count(*) FILTER (WHERE {_win('day', 30)} AND dir = 'INBOUND') AS in30,
+        count(*) FILTER (WHERE {_win('day', 90)} AND dir = 'INBOUND') AS in90,
+        count(*) FILTER (WHERE {_win('day', 30)} AND dir = 'OUTBOUND') AS out30,
+        count(*) FILTER (WHERE {_win('day', 90)} AND dir = 'OUTBOUND') AS out90,
+        avg(duration_sec) FILTER (WHERE {_win('day', 90)}) AS avg90,
+        sum(duration_sec) FILTER (WHERE {_win('day', 90)}) AS sum90,
+        count(*) FILTER (WHERE {_win('day', 90)} AND is_issue) AS issue90,
+        count(*) FILTER (WHERE {_win('day', 90)} AND used_retention_script) AS ret90,
+        count(*) FILTER (WHERE {_win('day', 90)} AND led_to_renewal) AS ren90
+      FROM calls GROUP BY provider_id)
+SELECT p.provider_id, t.last_day AS cc_last_call_date, CAST({_S} - t.last_day AS BIGINT) AS days_since_last_call,
+  coalesce(t.in30, 0) AS cc_calls_inbound_30d_count, coalesce(t.in90, 0) AS cc_calls_inbound_90d_count,
+  coalesce(t.out30, 0) AS cc_calls_outbound_30d_count, coalesce(t.out90, 0) AS cc_calls_outbound_90d_count,
+  t.avg90 AS cc_avg_call_duration_90d_sec, CAST(coalesce(t.sum90, 0) AS BIGINT) AS cc_total_call_duration_90d_sec,
+  coalesce(t.issue90, 0) AS cc_calls_with_issue_tag_90d_count,
+  coalesce(t.ret90, 0) AS cc_calls_retention_script_90d_count,
+  coalesce(t.ren90, 0) AS cc_calls_successful_renewal_90d_count
+FROM population p LEFT JOIN t USING (provider_id)"""
+
+REFERENCE_SQL.update({
+    "features_profile": FEATURES_PROFILE_SQL,
+    "features_program_mix": FEATURES_PROGRAM_MIX_SQL,
+    "features_lifetime": FEATURES_LIFETIME_SQL,
+    "features_cycle_payments": FEATURES_CYCLE_PAYMENTS_SQL,
+    "features_recent_windows": FEATURES_RECENT_WINDOWS_SQL,
+    "features_order_cadence": FEATURES_ORDER_CADENCE_SQL,
+    "features_trend": FEATURES_TREND_SQL,
+    "features_previous_cycle": FEATURES_PREVIOUS_CYCLE_SQL,
+    "features_current_cycle": FEATURES_CURRENT_CYCLE_SQL,
+    "features_crm_engagement": FEATURES_CRM_ENGAGEMENT_SQL,
+    "features_call_center": FEATURES_CALL_CENTER_SQL,
+})

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsevault.plans import dashboards, history, ingestion, marts, providers, quality, staging, subscriptions, vault
+from pulsevault.plans import dashboards, features, history, ingestion, marts, providers, quality, staging, subscriptions, vault
 from pulsevault.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -44,6 +44,17 @@ QUERIES = {
     "overview_kpis": dashboards.overview_kpis_from_tables,
     "churn_probability_band_counts": dashboards.churn_probability_band_counts_from_tables,
     "churn_monthly": marts.churn_monthly_from_tables,
+    "features_profile": features.features_profile_from_tables,
+    "features_program_mix": features.features_program_mix_from_tables,
+    "features_lifetime": features.features_lifetime_from_tables,
+    "features_cycle_payments": features.features_cycle_payments_from_tables,
+    "features_recent_windows": features.features_recent_windows_from_tables,
+    "features_order_cadence": features.features_order_cadence_from_tables,
+    "features_trend": features.features_trend_from_tables,
+    "features_previous_cycle": features.features_previous_cycle_from_tables,
+    "features_current_cycle": features.features_current_cycle_from_tables,
+    "features_crm_engagement": features.features_crm_engagement_from_tables,
+    "features_call_center": features.features_call_center_from_tables,
 }
 
 
