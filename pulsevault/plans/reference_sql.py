@@ -913,3 +913,68 @@ REFERENCE_SQL.update({
     "features_crm_engagement": FEATURES_CRM_ENGAGEMENT_SQL,
     "features_call_center": FEATURES_CALL_CENTER_SQL,
 })
+
+
+# Dashboard tiles without filters, the risk snapshot, period timeframes and the current fact.
+
+_RATE = """CASE WHEN count(DISTINCT provider_id) > 0
+       THEN CAST(count(*) FILTER (WHERE churn_label = 'CHURNED') AS DOUBLE) / count(DISTINCT provider_id) END"""
+
+CHURN_RATE_OVER_TIME_SQL = _HISTORY_CTES + f"""
+SELECT period_month, {_RATE} AS overall_churn_rate FROM risk_banded GROUP BY period_month"""
+
+CHURN_RATE_BY_CYCLE_SQL = _HISTORY_CTES + f""",
+cells AS (SELECT period_month, cycle_length_months, {_RATE} AS rate FROM risk_banded GROUP BY ALL)
+SELECT period_month,
+  max(rate) FILTER (WHERE cycle_length_months = 3) AS churn_rate_3m,
+  max(rate) FILTER (WHERE cycle_length_months = 6) AS churn_rate_6m,
+  max(rate) FILTER (WHERE cycle_length_months = 9) AS churn_rate_9m
+FROM cells GROUP BY period_month"""
+
+LOST_PROFIT_OVER_TIME_SQL = _HISTORY_CTES + """
+SELECT period_month, coalesce(sum(lost_profit_expected), 0.0) AS total_lost_profit FROM risk_banded
+GROUP BY period_month"""
+
+RISK_KPIS_SQL = _HISTORY_CTES + """
+SELECT count(*) FILTER (WHERE is_in_grace_period) AS kpi_grace_period,
+  count(*) FILTER (WHERE subscription_event_type = 'EXPIRING_THIS_MONTH') AS kpi_expiring_this_month
+FROM risk_banded"""
+
+HIGH_RISK_LOST_PROFIT_BY_CYCLE_SQL = _HISTORY_CTES + """
+SELECT cycle_length_months,
+  coalesce(sum(lost_profit_expected) FILTER (WHERE churn_probability_band = '>60%'), 0.0) AS high_risk_lost_profit
+FROM risk_banded GROUP BY cycle_length_months"""
+
+CHURNED_AND_AT_RISK_TABLE_SQL = _HISTORY_CTES + """
+SELECT DISTINCT provider_id, provider_name, state, program_name, cycle_length_months, subscription_status,
+  churn_label, churn_probability, lost_profit_expected
+FROM risk_banded WHERE churn_label IN ('CHURNED', 'AT_RISK')"""
+
+PERIOD_TIMEFRAMES_SQL = _HISTORY_CTES + """
+SELECT DISTINCT period_month, period_month AS period_date, strftime(period_month, '%Y-%m') AS period_month_text,
+  strftime(period_month, '%B') AS period_month_name, CAST(year(period_month) AS INTEGER) AS period_year
+FROM history"""
+
+PROVIDER_RISK_SNAPSHOT_SQL = _HISTORY_CTES + f""",
+latest_rows AS (SELECT * FROM risk_banded WHERE period_month < DATE '2026-01-01'
+           QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY period_month DESC) = 1),
+fact_revenue AS (SELECT provider_id, sum(total_amount) AS rev
+         FROM ({_FACT_SELECT} FROM ({_LATEST_VERSION.replace("CUTOFF_BOUND", "TIMESTAMP '2026-01-01 00:00:00'")})) f
+         WHERE provider_id IS NOT NULL AND payment_date < DATE '2026-01-01' GROUP BY ALL)
+SELECT l.provider_id, l.period_month, l.subscription_status, l.churn_label, l.churn_probability,
+  l.churn_probability_band, l.is_in_grace_period, l.lost_profit_expected,
+  CAST(coalesce(a.rev, 0) AS DECIMAL(38,9)) AS revenue_to_date
+FROM latest_rows l LEFT JOIN fact_revenue a USING (provider_id)"""
+
+REFERENCE_SQL.update({
+    "churn_rate_over_time": CHURN_RATE_OVER_TIME_SQL,
+    "churn_rate_by_cycle": CHURN_RATE_BY_CYCLE_SQL,
+    "lost_profit_over_time": LOST_PROFIT_OVER_TIME_SQL,
+    "risk_kpis": RISK_KPIS_SQL,
+    "high_risk_lost_profit_by_cycle": HIGH_RISK_LOST_PROFIT_BY_CYCLE_SQL,
+    "churned_and_at_risk_table": CHURNED_AND_AT_RISK_TABLE_SQL,
+    "period_timeframes": PERIOD_TIMEFRAMES_SQL,
+    "provider_risk_snapshot": PROVIDER_RISK_SNAPSHOT_SQL,
+    "payment_fact_from_vault": CURRENT_PAYMENT_FACT_SQL,
+    "build_payment_fact": CURRENT_PAYMENT_FACT_SQL,
+})

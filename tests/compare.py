@@ -43,7 +43,7 @@ def _norm(v):
 
 def _key(row) -> str:
     """Sort key with numbers coarsened, so float noise cannot reorder rows."""
-    return repr(tuple((t, round(x, 3)) if t == "n" and x is not None else (t, x) for t, x in row))
+    return repr(tuple((t, round(x, 6)) if t == "n" and x is not None else (t, x) for t, x in row))
 
 
 def normalised(rows) -> list[tuple]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsevault.plans import dashboards, features, history, ingestion, marts, providers, quality, staging, subscriptions, vault
+from pulsevault.plans import dashboards, features, history, loads, ingestion, marts, providers, quality, staging, subscriptions, vault
 from pulsevault.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -55,6 +55,16 @@ QUERIES = {
     "features_current_cycle": features.features_current_cycle_from_tables,
     "features_crm_engagement": features.features_crm_engagement_from_tables,
     "features_call_center": features.features_call_center_from_tables,
+    "churn_rate_over_time": dashboards.churn_rate_over_time_from_tables,
+    "churn_rate_by_cycle": dashboards.churn_rate_by_cycle_from_tables,
+    "lost_profit_over_time": dashboards.lost_profit_over_time_from_tables,
+    "risk_kpis": dashboards.risk_kpis_from_tables,
+    "high_risk_lost_profit_by_cycle": dashboards.high_risk_lost_profit_by_cycle_from_tables,
+    "churned_and_at_risk_table": dashboards.churned_and_at_risk_table_from_tables,
+    "period_timeframes": dashboards.period_timeframes_from_tables,
+    "provider_risk_snapshot": marts.provider_risk_snapshot_from_tables,
+    "payment_fact_from_vault": vault.payment_fact_from_vault_from_tables,
+    "build_payment_fact": loads.build_payment_fact_from_tables,
 }
 
 
