@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""DuckDB SQL (DuckDB dialect) stating what several queries return.
 
 Each statement reads the raw tables registered as views under their own
 names and computes, independently of the Spark plans, the same result as
@@ -331,8 +331,8 @@ WHERE provider_id IS NOT NULL AND payment_date IS NOT NULL
 GROUP BY provider_id, payment_date
 """
 
-# Query name -> reference SQL over the raw tables.
-REFERENCE_SQL = {
+# Query name -> DuckDB SQL over the raw tables.
+DUCKDB_SQL = {
     "stage_payments": STAGED_PAYMENTS_SQL,
     "payment_parse_failures": PAYMENT_PARSE_FAILURES_SQL,
     "stage_providers": STAGED_PROVIDERS_SQL,
@@ -419,7 +419,7 @@ _CYCLE_ROW_ORDER = _latest_order((*STAGED_CRM_COLUMNS, "provider_id"), ["provide
                                  ["updated_at", "program_id"])
 
 def _cycle_ctes(as_of: str) -> str:
-    """CTEs ending in ``cycles``: CRM rows before ``as_of`` mapped to providers, judged at ``as_of``."""
+    """CTEs ending in ``cycles``: CRM rows before ``as_of`` mapped to providers, evaluated at ``as_of``."""
     return _mapped_rows(f"CAST({as_of} AS TIMESTAMP)") + f""",
 latest AS (SELECT provider_id, current_cycle_start_date AS cycle_start_date, program_id,
                   current_cycle_end_date AS cycle_end_date, current_subscription_status AS latest_status,
@@ -436,7 +436,7 @@ base AS (SELECT l.*, p.cycle_length_months, p.grace_period_days, k.cd,
          FROM latest l LEFT JOIN cancels k USING (provider_id, cycle_start_date)
          LEFT JOIN ({STAGED_PROGRAMS_SQL}) p USING (program_id)
          WINDOW w AS (PARTITION BY l.provider_id ORDER BY l.cycle_start_date)),
-judged AS (SELECT *, CASE
+decided AS (SELECT *, CASE
     WHEN cd IS NOT NULL THEN 'CANCELLED'
     WHEN coalesce(next_cycle_start_date <= grace_end_date, false) THEN 'RENEWED'
     WHEN coalesce(latest_status = 'FROZEN' AND latest_frozen_to IS NULL, false) THEN 'FROZEN'
@@ -450,7 +450,7 @@ SELECT provider_id, CAST(cycle_number AS BIGINT) AS cycle_number, program_id, cy
        THEN 'REACTIVATED' ELSE 'RENEWAL' END AS start_event,
   outcome,
   CASE WHEN outcome = 'CANCELLED' THEN cd WHEN outcome = 'CHURNED' THEN grace_end_date + 1 END AS churn_date
-FROM judged)"""
+FROM decided)"""
 
 
 _CYCLE_CTES = _cycle_ctes(_AS_OF)
@@ -523,7 +523,7 @@ SELECT provider_id, updated_at AS valid_from,
 FROM kept
 """
 
-REFERENCE_SQL.update({
+DUCKDB_SQL.update({
     "conform_providers": CONFORM_PROVIDERS_SQL,
     "provider_source_conflicts": PROVIDER_SOURCE_CONFLICTS_SQL,
     "subscription_cycles": SUBSCRIPTION_CYCLES_SQL,
@@ -553,12 +553,12 @@ flags AS (SELECT m.provider_id, m.period_month,
             bool_or(date_trunc('month', f.frozen_from_date)::DATE = m.period_month) AS freeze_began
           FROM evald m JOIN freezes f ON m.provider_id = f.provider_id AND m.cycle_start_date = f.cycle_start_date
           GROUP BY ALL),
-judged_months AS (
+month_states AS (
   SELECT m.*, coalesce(churn_date <= eval_date, false) AS churned,
     coalesce(fl.frozen_at_eval, false) AS frozen_at_eval, coalesce(fl.freeze_began, false) AS freeze_began
   FROM evald m LEFT JOIN flags fl USING (provider_id, period_month)),
 graced AS (SELECT *, (NOT churned) AND coalesce(cycle_end_date < eval_date AND eval_date <= grace_end_date, false)
-                     AS is_in_grace_period FROM judged_months),
+                     AS is_in_grace_period FROM month_states),
 cyc_rev AS (SELECT g.provider_id, g.period_month, sum(i.total_amount) AS rev, sum(i.profit_amount) AS profit
             FROM graced g JOIN in_cycle i ON g.provider_id = i.provider_id AND g.cycle_number = i.cycle_number
               AND i.payment_date <= g.eval_date GROUP BY ALL),
@@ -679,7 +679,7 @@ SELECT period_month, cycle_length_months, state, count(DISTINCT provider_id) AS
 FROM risk_banded LEFT JOIN monthly_pay USING (provider_id, period_month)
 GROUP BY period_month, cycle_length_months, state"""
 
-REFERENCE_SQL.update({
+DUCKDB_SQL.update({
     "provider_subscription_history": PROVIDER_SUBSCRIPTION_HISTORY_SQL,
     "risk_banded_history": RISK_BANDED_HISTORY_SQL,
     "history_measures_by_month": HISTORY_MEASURES_BY_MONTH_SQL,
@@ -900,7 +900,7 @@ SELECT p.provider_id, t.last_day AS cc_last_call_date, CAST({_S} - t.last_day AS
   coalesce(t.ren90, 0) AS cc_calls_successful_renewal_90d_count
 FROM population p LEFT JOIN t USING (provider_id)"""
 
-REFERENCE_SQL.update({
+DUCKDB_SQL.update({
     "features_profile": FEATURES_PROFILE_SQL,
     "features_program_mix": FEATURES_PROGRAM_MIX_SQL,
     "features_lifetime": FEATURES_LIFETIME_SQL,
@@ -966,7 +966,7 @@ SELECT l.provider_id, l.period_month, l.subscription_status, l.churn_label, l.ch
   CAST(coalesce(a.rev, 0) AS DECIMAL(38,9)) AS revenue_to_date
 FROM latest_rows l LEFT JOIN fact_revenue a USING (provider_id)"""
 
-REFERENCE_SQL.update({
+DUCKDB_SQL.update({
     "churn_rate_over_time": CHURN_RATE_OVER_TIME_SQL,
     "churn_rate_by_cycle": CHURN_RATE_BY_CYCLE_SQL,
     "lost_profit_over_time": LOST_PROFIT_OVER_TIME_SQL,

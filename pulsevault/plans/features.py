@@ -1,7 +1,7 @@
 """Point-in-time churn features per provider at a snapshot date S.
 
 Only data before S counts: cycles come from CRM rows updated before S and
-outcomes are judged as of S, payments are each payment's newest version
+outcomes are evaluated as of S, payments are each payment's newest version
 updated before S with a payment date before S, and activities and calls are
 those before S. An N-day window is [S - N days, S).
 
@@ -49,7 +49,7 @@ class FeatureBase:
         return (d >= F.date_sub(self.S, days)) & (d < self.S)
 
     def assigned(self) -> DataFrame:
-        """Base payments with the cycle (of all cycles judged at S) they fall in."""
+        """Base payments with the cycle (of all cycles evaluated at S) they fall in."""
         return self.inputs.in_cycle(self.snapshot, self.snapshot).where(F.col("payment_date") < self.S)
 
 

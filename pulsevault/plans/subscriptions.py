@@ -265,7 +265,7 @@ class SubscriptionInputs:
         return self._once(("fact", cutoff), build)
 
     def in_cycle(self, cutoff: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-        """Payments of the fact (before ``cutoff``) assigned to cycles judged at ``as_of``."""
+        """Payments of the fact (before ``cutoff``) assigned to cycles evaluated at ``as_of``."""
         return self._once(("in_cycle", cutoff, as_of), lambda: payments_in_cycle(self.fact(cutoff), self.cycles(as_of)))
 
 

@@ -1,9 +1,9 @@
-"""Each query with reference SQL returns exactly what the SQL returns."""
+"""Each query with DuckDB SQL returns exactly what the SQL returns."""
 
 import pytest
 
 from pulsevault.plans import dashboards, features, history, loads, ingestion, marts, providers, quality, staging, subscriptions, vault
-from pulsevault.plans.reference_sql import REFERENCE_SQL
+from pulsevault.plans.duckdb_sql import DUCKDB_SQL
 from tests.compare import assert_same_rows, duckdb_rows
 
 QUERIES = {
@@ -69,12 +69,12 @@ QUERIES = {
 
 
 def test_every_reference_has_a_query():
-    assert set(REFERENCE_SQL) == set(QUERIES)
+    assert set(DUCKDB_SQL) == set(QUERIES)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_duckdb_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
-    cols, rows = duckdb_rows(tables, REFERENCE_SQL[name])
+    cols, rows = duckdb_rows(tables, DUCKDB_SQL[name])
     assert_same_rows(QUERIES[name](spark, tables), cols, rows)
