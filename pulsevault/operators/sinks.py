@@ -97,3 +97,16 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_work_dir(df.sparkSession, "intermediate")
     df.write.parquet(path)
     return read_back(df.sparkSession, path, df)
+
+
+def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
+    """Run independent write steps ``{name: callable}`` as concurrent Spark jobs; return their results.
+
+    The scheduler overlaps the jobs, so several small table writes share the
+    cluster instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
