@@ -212,10 +212,14 @@ class SubscriptionInputs:
     them per reader.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, current_fact: DataFrame | None = None):
+        """``current_fact``: an already written payment fact (e.g. from the fact load) to use
+        instead of deriving it from the raw payments again."""
         self.spark = spark
         self.tables_dir = tables_dir
         self._memo: dict = {}
+        if current_fact is not None:
+            self._memo[("fact", None)] = current_fact
 
     def _once(self, key, build):
         if key not in self._memo:
