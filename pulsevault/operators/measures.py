@@ -69,12 +69,22 @@ MEASURE_ORDER = (
 
 
 def metrics(df: DataFrame, dims: Sequence[str] = (), measures: Sequence[str] = MEASURE_ORDER,
-            filters: Column | None = None) -> DataFrame:
+            filters: Column | None = None, sorts: Sequence[Column | str] = (),
+            pivot: tuple[str, Sequence] | None = None) -> DataFrame:
     """Grouped (or global) aggregate of named explore measures over ``df``.
 
     ``overall_churn_rate`` is derived after aggregation from the CHURNED row
     count and the distinct provider count, as the explore defines it.
+    ``pivot`` = (column, values) spreads one measure over the given values
+    (passing the values avoids an extra job to find them); ``sorts`` orders
+    the result.
     """
+    if pivot is not None:
+        column, values = pivot
+        (measure,) = measures
+        cells = metrics(df, [*dims, column], [measure], filters)
+        out = cells.groupBy(*dims).pivot(column, list(values)).agg(F.first(measure))
+        return out.orderBy(*sorts) if sorts else out
     if filters is not None:
         df = df.where(filters)
     defs = explore_measures()
@@ -86,4 +96,5 @@ def metrics(df: DataFrame, dims: Sequence[str] = (), measures: Sequence[str] = M
     if "overall_churn_rate" in measures:
         grouped = grouped.withColumn("overall_churn_rate",
                                      churn_rate(F.col("churned_providers_count"), F.col("providers_count")))
-    return grouped.select(*dims, *measures)
+    out = grouped.select(*dims, *measures)
+    return out.orderBy(*sorts) if sorts else out

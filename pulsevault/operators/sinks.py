@@ -6,7 +6,7 @@ so a lost executor only recomputes the step that was running.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,3 +110,25 @@ def run_concurrently(tasks: dict, max_workers: int = 8) -> dict:
     with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def upsert_by_key(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
+                  touched: DataFrame | None = None, partition_by: Sequence[str] = (),
+                  cluster: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge ``batch`` into a versioned table by ``keys``: rows of touched keys are replaced.
+
+    ``touched`` defaults to the keys whose batch row differs from the stored
+    row. Other rows are carried over unchanged into the new version; when no
+    key changed nothing is written.
+    """
+    shape = cluster or (lambda d: d)
+    current = table.current(batch)
+    if current is None:
+        return table.commit(shape(batch), partition_by=partition_by)
+    if touched is None:
+        touched = batch.exceptAll(current).select(*keys).distinct()
+    changed = batch.join(touched, list(keys), "left_semi")
+    if changed.isEmpty():
+        return current
+    merged = current.join(touched, list(keys), "left_anti").unionByName(changed)
+    return table.commit(shape(merged), partition_by=partition_by)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsevault.operators.measures import MEASURE_ORDER, churn_rate, churned_rows, metrics, providers_count
+from pulsevault.operators.measures import MEASURE_ORDER, metrics
 from pulsevault.plans.history import HIGH_RISK_BAND, band_order, risk_history
 
 PIVOT_CYCLE_LENGTHS = (3, 6, 9)
@@ -73,12 +73,8 @@ def churn_rate_over_time(h: DataFrame, state: str | None = None) -> DataFrame:
 
 def churn_rate_by_cycle(h: DataFrame, state: str | None = None) -> DataFrame:
     """Churn rate by month pivoted on cycle length; pivot values are given so no extra job runs."""
-    f = _filtered(h, None, state)
-    cells = (f.groupBy("period_month", "cycle_length_months")
-             .agg(churned_rows().alias("churned"), providers_count().alias("providers"))
-             .withColumn("rate", churn_rate(F.col("churned"), F.col("providers"))))
-    pivoted = cells.groupBy("period_month").pivot("cycle_length_months", list(PIVOT_CYCLE_LENGTHS)) \
-        .agg(F.first("rate"))
+    pivoted = metrics(_filtered(h, None, state), ["period_month"], ["overall_churn_rate"],
+                      pivot=("cycle_length_months", PIVOT_CYCLE_LENGTHS))
     return pivoted.select("period_month", *[F.col(str(n)).cast("double").alias(f"churn_rate_{n}m")
                                             for n in PIVOT_CYCLE_LENGTHS]).orderBy("period_month")
 
