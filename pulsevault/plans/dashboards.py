@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsevault.operators.measures import MEASURE_ORDER, metrics
-from pulsevault.plans.history import HIGH_RISK_BAND, band_order, risk_history
+from pulsevault.plans.history import band_order, risk_history
 
 PIVOT_CYCLE_LENGTHS = (3, 6, 9)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsevault.operators.dedup import latest_per_key
-from pulsevault.plans.subscriptions import CHURN_OUTCOMES, SubscriptionInputs, as_date, as_midnight, payments_in_cycle
+from pulsevault.plans.subscriptions import CHURN_OUTCOMES, SubscriptionInputs, as_date, as_midnight
 from pulsevault.sources.tables import read_table
 
 DEFAULT_SNAPSHOT = "2026-01-01"

@@ -17,7 +17,6 @@ from pulsevault.plans.subscriptions import (
     SubscriptionInputs,
     as_date,
     cycle_freezes,
-    payments_in_cycle,
 )
 from pulsevault.sources.tables import read_table
 
