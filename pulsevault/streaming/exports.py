@@ -40,7 +40,8 @@ def _load_batch(watch_dir: str, raw_path: str, log_path: str, archive_dir: str):
         counts = {r.source_file: r.n for r in spark.read.parquet(target).groupBy("source_file")
                   .agg(F.count(F.lit(1)).alias("n")).collect()}
         logged = _logged_files(spark, log_path)
-        manifest = [r for r in file_manifest(spark, watch_dir).collect() if r.file_name not in logged]
+        fresh = {n for n, _, _ in fs.list_files_recursive(spark, watch_dir)} - logged
+        manifest = file_manifest(spark, watch_dir, fresh).collect() if fresh else []
         now = dt.datetime.now(dt.timezone.utc)
         rows = []
         for f in manifest:
