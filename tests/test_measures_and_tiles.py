@@ -36,3 +36,16 @@ def test_state_filter_narrows_rows(spark, sf001):
     all_months = dashboards.lost_profit_over_time(h).count()
     one_state = dashboards.lost_profit_over_time(h, state=state).count()
     assert 0 < one_state <= all_months
+
+
+def test_metrics_pivot_and_sort_on_built_rows(spark):
+    from pulsevault.operators.measures import metrics
+
+    # Made-up history rows: two months, cycle lengths 3 and 6, one churned row.
+    rows = [("V1", "2025-01-01", 3, "CHURNED"), ("V2", "2025-01-01", 3, "ACTIVE"), ("V3", "2025-01-01", 6, "ACTIVE"),
+            ("V1", "2025-02-01", 6, "ACTIVE")]
+    df = spark.createDataFrame(rows, "provider_id string, period_month string, cycle_length_months bigint, "
+                                     "churn_label string").withColumn("period_month", F.to_date("period_month"))
+    out = metrics(df, ["period_month"], ["overall_churn_rate"], pivot=("cycle_length_months", [3, 6, 9]),
+                  sorts=["period_month"]).collect()
+    assert [(r["3"], r["6"], r["9"]) for r in out] == [(0.5, 0.0, None), (None, 0.0, None)]
