@@ -51,6 +51,21 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _cached_powers(base)[:n] if n <= SLICE_BYTES + 1 else _powers(base, n)
 
 
+def prefix_hashes(chars: np.ndarray) -> np.ndarray:
+    """Running hashes from which ``span_hashes`` takes that of any span."""
+    sums = np.zeros(len(chars) + 1, np.uint64)
+    with np.errstate(over="ignore"):
+        np.cumsum(_byte_values()[chars] * _power_table(_BASE, len(chars)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from ``starts`` to ``ends``; equal bytes have equal hashes wherever they stand."""
+    back = _power_table(pow(_BASE, -1, 1 << 64), len(sums))
+    with np.errstate(over="ignore"):
+        return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_table(blanks: bytes = BLANKS, lower: bool = True) -> bytes:
     """Translation that turns blanks into spaces and, on request, A-Z into a-z."""
     table = bytearray(range(256))
@@ -70,12 +85,7 @@ def hash_words(texts: list[bytes], table: bytes) -> Words:
     starts, ends = edges[::2], edges[1::2]
     text_starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
     offsets = np.searchsorted(starts, text_starts)
-    with np.errstate(over="ignore"):
-        sums = np.zeros(len(chars) + 1, np.uint64)
-        np.cumsum(_byte_values()[chars] * _power_table(_BASE, len(chars)), out=sums[1:])
-        back = _power_table(pow(_BASE, -1, 1 << 64), len(chars) + 1)
-        hashes = mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, offsets)
+    return Words(span_hashes(prefix_hashes(chars), starts, ends), offsets)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
