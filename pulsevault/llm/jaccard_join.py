@@ -44,6 +44,8 @@ COUNTED_TOGETHER = 4_000_000
 #: A region with at most so many shingles in all its sets is joined in one task.
 REGION_SHINGLES = 2_000_000
 PIVOTS = 16
+#: Stands for the region of the sets that are far from all pivots.
+NO_PIVOT = 0
 #: How often sets are dropped for meeting too few of those that are left.
 PRUNINGS = 2
 #: Voronoi passes before a region that does not shrink is compared block by block.
@@ -109,7 +111,7 @@ def common_shingles(documents: DataFrame, words: int, share: float = COMMON_SHAR
 
 def _meetings_needed(n, similarity: Fraction):
     """Of its first shingles, how many a set of ``n`` shares with every set linked to it."""
-    return 1 + (n - -(-similarity.numerator * n // similarity.denominator)) // 4
+    return 1 + (n - -(-similarity.numerator * n // similarity.denominator)) // 2
 
 
 def _first_shingles(shingles: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -233,10 +235,15 @@ def _split_by_pivots(large: DataFrame, sizes: DataFrame, radius: float) -> tuple
             return pd.DataFrame({"cluster": [], "pivot": [], "set_key": [], "distance": []})
         region = _Region(rows["shingles"].tolist())
         distances = np.array([region.distances(np.frombuffer(p, np.uint64)) for p in own["shingles"]])
-        which, row = np.nonzero(distances <= distances.min(axis=0) + 2 * radius + SLACK)
+        nearest = distances.min(axis=0)
+        # Sets that share nothing with a pivot can't be linked to those well inside its region; they meet elsewhere.
+        which, row = np.nonzero((distances <= nearest + 2 * radius + SLACK) & (distances < 1))
+        far = np.flatnonzero(nearest >= 1 - radius - SLACK)
         return pd.DataFrame({
-            "cluster": rows["cluster"].to_numpy()[row], "pivot": own["set_key"].to_numpy()[which],
-            "set_key": rows["set_key"].to_numpy()[row], "distance": distances[which, row]})
+            "cluster": rows["cluster"].to_numpy()[np.concatenate([row, far])],
+            "pivot": np.concatenate([own["set_key"].to_numpy()[which], np.full(len(far), NO_PIVOT)]),
+            "set_key": rows["set_key"].to_numpy()[np.concatenate([row, far])],
+            "distance": np.concatenate([distances[which, row], np.ones(len(far))])})
 
     measured = materialize(dealt.groupBy("cluster", "share").cogroup(pivots.groupBy("cluster", "share")).applyInPandas(
         measure, "cluster long, pivot long, set_key long, distance double"))
@@ -292,7 +299,7 @@ def shingle_clusters(documents: DataFrame, described: DataFrame, words: int, sim
     # Linked sets differ in size by less than one step of this scale, so they meet on one of two neighbouring steps.
     step = F.floor(F.log("n") / math.log(down / up) + SLACK)
     left = meetings.join(sizes, "set_key").select(
-        "shingle", "set_key", (1 + F.floor((F.col("n") - F.ceil(up * F.col("n") / down)) / 4)).alias("needed"),
+        "shingle", "set_key", (1 + F.floor((F.col("n") - F.ceil(up * F.col("n") / down)) / 2)).alias("needed"),
         F.explode(F.array(step, step + 1)).alias("step"))
     for _ in range(PRUNINGS):
         shared = left.groupBy("shingle", "step").count().where("count > 1").select("shingle", "step")
