@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = b" \t\n\x0b\x0c\r"
-#: Texts are hashed together in slices of about this many bytes.
-SLICE_BYTES = 4_000_000
+#: Texts are hashed together in slices of about this many bytes, which stay in a processor's cache.
+SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -66,6 +66,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         return mixed((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def unmixed_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Quick hashes of the ``size`` bytes from each place on, good enough in their upper half."""
+    back = _power_table(pow(_BASE, -1, 1 << 64), len(sums) - size)
+    with np.errstate(over="ignore"):
+        hashes = sums[size:] - sums[:-size]
+        hashes *= back
+    return hashes
+
+
 def word_table(blanks: bytes = BLANKS, lower: bool = True) -> bytes:
     """Translation that turns blanks into spaces and, on request, A-Z into a-z."""
     table = bytearray(range(256))
