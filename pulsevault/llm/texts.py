@@ -10,16 +10,23 @@ import numpy as np
 import pyarrow as pa
 
 BLANKS = b" \t\n\x0b\x0c\r"
+#: ASCII characters other than letters and digits.
+MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 #: Texts are hashed together in slices of about this many bytes, which stay in a processor's cache.
 SLICE_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
 class Words(NamedTuple):
-    """Words of several texts: their hashes, and for every text the index of its first word (and the end)."""
+    """Words of several texts: their hashes, for every text the index of its first word (and the end), and their places.
+
+    The places count bytes of all texts with one blank after each.
+    """
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -94,7 +101,7 @@ def hash_words(texts: list[bytes], table: bytes) -> Words:
     starts, ends = edges[::2], edges[1::2]
     text_starts = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)])
     offsets = np.searchsorted(starts, text_starts)
-    return Words(span_hashes(prefix_hashes(chars), starts, ends), offsets)
+    return Words(span_hashes(prefix_hashes(chars), starts, ends), offsets, starts, ends)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:

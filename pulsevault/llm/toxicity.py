@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsevault.llm.labels import held_out, training_labels
-from pulsevault.llm.texts import hash_words, text_slices, word_table
+from pulsevault.llm.texts import MARKS, hash_words, text_slices, word_table
 from pulsevault.operators.sinks import materialize
 from pulsevault.sources.tables import read_table
 
@@ -42,9 +42,6 @@ BLOCK = 128
 #: Weight of the base rate beside the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 
-#: Everything but ASCII letters, digits and characters beyond ASCII separates words.
-SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-
 
 class Vector(NamedTuple):
     words: np.ndarray
@@ -54,14 +51,14 @@ class Vector(NamedTuple):
 def word_counts(documents: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
     """doc_id, words (hashes) and counts of each text, of the sorted ``vocabulary`` alone if given."""
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    table = word_table(SEPARATORS)
+    table = word_table(MARKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
             lower = pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.utf8_lower(batch.column("text"))], ["doc_id", "text"])
             for rows, texts in text_slices(lower):
-                hashes, offsets = hash_words(texts, table)
+                hashes, offsets, *_ = hash_words(texts, table)
                 text = np.repeat(np.arange(len(texts)), np.diff(offsets))
                 if known is not None:
                     at = np.searchsorted(known, hashes)
