@@ -32,6 +32,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsevault.llm.bitmaps import bitmap_of, holds
+from pulsevault.llm.cleanup import drop_finished_shuffles
 from pulsevault.llm.components import connected_components
 from pulsevault.llm.texts import hash_words, mixed, shingle_sets, text_slices, word_table
 from pulsevault.operators.sinks import materialize
@@ -140,17 +142,23 @@ def shingle_regions(documents: DataFrame, words: int, similarity: Fraction, comm
     return documents.select("text").mapInArrow(assign, "shingle long, set_key long")
 
 
-def _with_shingles(documents: DataFrame, words: int) -> DataFrame:
-    """Add each document's shingles, packed as bytes."""
+def _with_shingles(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """Shingles, packed as bytes, of the documents in ``members`` (doc_id, set_key, cluster).
+
+    The texts are read once more rather than shuffled; a bitmap keeps out most other documents.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap_of(members, "doc_id"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sets in _sets(batches, words):
+        member = (b.filter(pa.array(holds(shared.value, b.column("doc_id").to_numpy()))) for b in batches)
+        for rows, sets in _sets(member, words):
             yield pa.RecordBatch.from_pydict({
-                "cluster": rows.column("cluster"), "set_key": rows.column("set_key"),
-                "n": pa.array(map(len, sets), pa.int64()),
-                "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+                "doc_id": rows.column("doc_id"), "text_set": pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+                "n": pa.array(map(len, sets), pa.int64()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return documents.mapInArrow(pack, "cluster long, set_key long, n long, shingles binary")
+    packed = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        pack, "doc_id long, text_set long, n long, shingles binary")
+    return packed.join(members, "doc_id").where("text_set = set_key").select("cluster", "set_key", "n", "shingles")
 
 
 class _Region:
@@ -189,13 +197,14 @@ class _Postings:
 
 
 def links_of_region(packed: list[bytes], radius: float) -> list[tuple[int, int]]:
-    """Links that connect all sets of a region which are linked, directly or through others.
+    """Fewest links that connect all sets of a region which are linked, directly or through others.
 
     Every set is the pivot once, unless it was linked to an earlier one and no set
     outside that pivot's ball can reach it.
     """
     region = _Postings(packed)
     open_sets = np.ones(len(packed), bool)
+    group = np.arange(len(packed))
     links = []
     for pivot in range(len(packed)):
         if not open_sets[pivot]:
@@ -204,7 +213,10 @@ def links_of_region(packed: list[bytes], radius: float) -> list[tuple[int, int]]
         sets, distances = region.distances(pivot)
         sets, distances = sets[open_sets[sets]], distances[open_sets[sets]]
         near = distances <= radius + SLACK
-        links += [(pivot, int(i)) for i in sets[near]]
+        others, at = np.unique(group[sets[near]], return_index=True)
+        new = others != group[pivot]
+        links += [(pivot, int(i)) for i in sets[near][at[new]]]
+        group[np.isin(group, others[new])] = group[pivot]
         nearest_outside = distances[~near].min(initial=1.0)
         open_sets[sets[near & (distances < nearest_outside - radius - SLACK)]] = False
     return links
@@ -298,6 +310,8 @@ def shingle_clusters(documents: DataFrame, described: DataFrame, words: int, sim
     up, down = similarity.numerator, similarity.denominator
     # Linked sets differ in size by less than one step of this scale, so they meet on one of two neighbouring steps.
     step = F.floor(F.log("n") / math.log(down / up) + SLACK)
+    del regions, shared
+    drop_finished_shuffles(documents.sparkSession)
     left = meetings.join(sizes, "set_key").select(
         "shingle", "set_key", (1 + F.floor((F.col("n") - F.ceil(up * F.col("n") / down)) / 2)).alias("needed"),
         F.explode(F.array(step, step + 1)).alias("step"))
@@ -323,10 +337,9 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: str
     least = Fraction(similarity)
     described = materialize(describe_sets(documents, words))
     clusters = shingle_clusters(documents, described, words, least)
-    one_of_each = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    one_of_each = described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
     members = materialize(one_of_each.join(clusters, "set_key").select("doc_id", "set_key", "cluster"))
-    texts = documents.select("doc_id", "text").join(members, "doc_id").select("cluster", "set_key", "text")
-    linked = connected_components(link_clusters(materialize(_with_shingles(texts, words)), float(1 - least)))
+    linked = connected_components(link_clusters(materialize(_with_shingles(documents, members, words)), float(1 - least)))
     groups = described.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     smallest = groups.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
