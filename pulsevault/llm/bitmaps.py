@@ -18,9 +18,9 @@ def bitmap_of(rows: DataFrame, column: str) -> np.ndarray:
     """Bitmap of the values of a long column."""
     bit = F.pmod(F.col(column), F.lit(BITS))
     words = rows.groupBy(F.floor(bit / 64).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")).toArrow()
     bitmap = np.zeros(BITS // 64, np.int64)
-    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
