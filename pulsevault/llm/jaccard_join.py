@@ -264,8 +264,8 @@ def _split_by_pivots(large: DataFrame, sizes: DataFrame, radius: float) -> tuple
     open_ends = measured.where(~linked).groupBy("cluster", "pivot").agg(F.min("distance").alias("nearest"))
     left = measured.where("set_key != pivot").join(open_ends, ["cluster", "pivot"]).where(
         F.col("distance") >= F.col("nearest") - radius - SLACK)
-    regions = left.select(F.xxhash64("cluster", "pivot").alias("cluster"), "set_key")
-    return links, regions.join(large.select("set_key", "n", "shingles"), "set_key").select("cluster", "set_key", "n", "shingles")
+    regions = left.select("cluster", "set_key", F.xxhash64("cluster", "pivot").alias("region"))
+    return links, regions.join(large, ["cluster", "set_key"]).select(F.col("region").alias("cluster"), "set_key", "n", "shingles")
 
 
 def _blocks(large: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -289,12 +289,14 @@ def link_clusters(clusters: DataFrame, radius: float) -> DataFrame:
         if large_ones.isEmpty():
             break
         large = clusters.join(large_ones.select("cluster"), "cluster", "left_semi")
-        if level == PASSES:
+        if level < PASSES:
+            links, regions = _split_by_pivots(large, large_ones, radius)
+            clusters = materialize(regions)
+            found.append(links)
+        if level == PASSES or clusters.count() > large.count():
+            # The pivots tell too little apart: compare what they were to split block by block.
             found.append(_links_within(_blocks(large, large_ones), radius))
             break
-        links, clusters = _split_by_pivots(large, large_ones, radius)
-        found.append(links)
-        clusters = materialize(clusters)
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
