@@ -8,10 +8,11 @@ row to the history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsevault.operators.dedup import latest_per_key
+from pulsevault.operators.joins import join_dimension
 from pulsevault.plans.subscriptions import (
     DEFAULT_AS_OF,
     SubscriptionInputs,
@@ -66,11 +67,15 @@ def cycle_months(cycles: DataFrame, as_of: Column | str = DEFAULT_AS_OF) -> Data
 
 
 def _revenue_to_date(rows: DataFrame, monthly: DataFrame, keys, value_cols) -> DataFrame:
-    """For each history row, sums of the monthly totals up to its period month."""
-    m = monthly.select(*[F.col(k).alias("m_" + k) for k in keys], "month", *value_cols)
-    cond = [F.col(k) == F.col("m_" + k) for k in keys] + [F.col("month") <= F.col("period_month")]
-    joined = rows.select(*keys, "period_month").join(m, cond, "inner")
-    return joined.groupBy("provider_id", "period_month").agg(*[F.sum(v).alias(v) for v in value_cols])
+    """For each history row, running sums of the monthly totals up to its period month."""
+    known = monthly.dropna(subset=[*keys, "month"])
+    totals = known.select(*keys, F.col("month").alias("period_month"), *value_cols, F.lit(False).alias("wanted"))
+    wanted = rows.select(*keys, "period_month", F.lit(True).alias("wanted"))
+    to_date = Window.partitionBy(*keys).orderBy("period_month").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    summed = totals.unionByName(wanted, allowMissingColumns=True).withColumns(
+        {v: F.sum(v).over(to_date) for v in value_cols})
+    return summed.where("wanted").groupBy("provider_id", "period_month").agg(*[F.sum(v).alias(v) for v in value_cols])
 
 
 def provider_subscription_history(cycles: DataFrame, freezes: DataFrame, conformed: DataFrame,
@@ -132,8 +137,8 @@ def provider_subscription_history(cycles: DataFrame, freezes: DataFrame, conform
     zero = F.lit(0).cast("decimal(38,9)")
     out = (rows.join(cyc_rev, ["provider_id", "period_month"], "left")
            .join(life_rev, ["provider_id", "period_month"], "left")
-           .join(names, "provider_id", "left")
-           .join(F.broadcast(prog), "program_id", "left"))
+           .join(names, "provider_id", "left"))
+    out = join_dimension(out, prog, "program_id")
     return out.select(
         "provider_id", "provider_name", "npi", "state", "program_name", "cycle_length_months", "period_month",
         "subscription_event_type", "subscription_status", "is_in_grace_period", "days_to_cycle_end",

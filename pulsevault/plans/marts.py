@@ -129,7 +129,7 @@ def build_subscription_marts(spark: SparkSession, tables_dir: str, output_dir: s
     hist = provider_subscription_history(cycles, cycle_freezes(s.crm_rows()), s.conformed(), s.programs, fact,
                                          in_cycle)
     risk = write_table(risk_banded_history(hist, read_table(spark, tables_dir, "churn_scores"), cycles)
-                       .repartition("period_month"),
+                       .repartitionByRange("period_month", "provider_id"),
                        f"{out}/risk_banded_history", partition_by=["period_month"])
     tables = {
         "subscription_cycles": cycles,
