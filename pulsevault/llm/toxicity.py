@@ -1,18 +1,18 @@
 """Toxicity by the nearest labelled examples.
 
-Labelled documents are the examples. Words that occur clearly more often under one label
-make up the vocabulary; a text is the TF-IDF vector of these words, with
-document frequencies taken over the whole corpus. The most similar examples by
-cosine vote with their similarity as weight, which gives a score and, as evidence,
-the examples themselves.
+Labelled documents are the examples. A text is the vector of all its words that occur in
+at least two examples, weighted by TF-IDF, with document frequencies taken over the whole
+corpus, and by how clearly a word goes with a label, so that a few telling words count beside many
+ordinary ones. The most similar examples by cosine vote with their similarity as weight,
+which gives a score and, as evidence, the examples themselves.
 
-The search is exact: examples lie in blocks, the index knows each word's largest weight
-per block, and a block is only opened if that bound can beat the examples found so far.
+The search is exact: every text is compared with every example. Words that many examples hold are
+multiplied as a dense matrix for many texts at once, the others through lists of their examples.
 
 At most ``MOST_EXAMPLES`` labelled rows are used, which bounds vocabulary and index; they are
 broadcast. Every text is scored as a whole.
 
-Odd input: null and empty texts, and texts without a word of the vocabulary, have no
+Odd input: null and empty texts, and texts that share no word with two examples, have no
 neighbours and get the toxic share of the examples like them. Without labels
 every score is 0.
 """
@@ -34,11 +34,11 @@ from pulsevault.operators.sinks import materialize
 from pulsevault.sources.tables import read_table
 
 MOST_EXAMPLES = 20_000
-MOST_WORDS = 5_000
-#: Chi-square with one degree of freedom beyond which a word goes with a label; high, as very many words are tested.
-LEAST_ASSOCIATION = 40.0
 NEIGHBOURS = 15
-BLOCK = 128
+#: Words in more than this share of the examples are kept as a dense matrix.
+DENSE_SHARE = 1 / 8
+#: Texts compared at once.
+TOGETHER = 64
 #: Weight of the base rate beside the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 
@@ -79,71 +79,112 @@ def word_counts(documents: DataFrame, vocabulary: np.ndarray | None = None) -> D
     return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, words array<long>, counts array<long>")
 
 
-def choose_vocabulary(examples: DataFrame, n: int, n_toxic: int) -> np.ndarray:
-    """Hashes of the words that go with a label, sorted. ``examples`` has words and label."""
+def document_frequency(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """Number of documents that hold each word of the sorted ``vocabulary``."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        total = np.zeros(len(known), np.int64)
+        for batch in batches:
+            words = batch.column("words").flatten().to_numpy().view(np.uint64)
+            total += np.bincount(np.searchsorted(known, words), minlength=len(known))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["place", "n"])
+
+    found = word_counts(documents, vocabulary).select("words").mapInArrow(tally, "place long, n long").groupBy("place").agg(
+        F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(len(vocabulary), np.int64)
+    frequency[found["place"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return frequency
+
+
+def choose_vocabulary(examples: DataFrame, n: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all words in two or more examples, and each one's association with a label (chi-square).
+
+    ``examples`` has words and label.
+    """
     seen = examples.select("label", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count("*").cast("double").alias("all"), F.sum("label").cast("double").alias("toxic"))
-    expected = F.col("all") * n_toxic / n
-    spread = expected * (1 - n_toxic / n) * (1 - F.col("all") / (n + 1))
-    association = (F.col("toxic") - expected) ** 2 / F.greatest(spread, F.lit(1e-9))
-    chosen = seen.where((F.col("all") >= 5) & (association >= LEAST_ASSOCIATION)).orderBy(
-        association.desc(), "word").limit(MOST_WORDS).select("word").toPandas()
-    return np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
+        F.count("*").alias("all"), F.sum("label").alias("toxic")).where(F.col("all") >= 2).toPandas()
+    words = seen["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    held, toxic = seen["all"].to_numpy(float)[order], seen["toxic"].to_numpy(float)[order]
+    expected = held * n_toxic / max(n, 1)
+    spread = expected * (1 - n_toxic / max(n, 1)) * (1 - held / (n + 1))
+    return words[order], (toxic - expected) ** 2 / np.maximum(spread, 1e-9)
 
 
 class ExampleIndex:
-    """Blocks of examples with every word's weights and largest weight per block."""
+    """Every word's weights in the examples: dense rows for frequent words, lists for the others."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[Vector], n_words: int, base_rate: float):
-        order = sorted(range(len(ids)), key=lambda i: (vectors[i].words.tolist(), ids[i]))
-        self.ids, self.labels, self.base_rate = ids[order], labels[order], base_rate
-        blocks = -(-len(ids) // BLOCK)
-        self.largest = np.zeros((n_words, blocks))
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        gathered: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for place, i in enumerate(order):
-            for word, weight in zip(vectors[i].words.tolist(), vectors[i].weights.tolist(), strict=True):
-                gathered.setdefault((word, place // BLOCK), []).append((place % BLOCK, weight))
-        for (word, block), found in gathered.items():
-            places, weights = zip(*found, strict=True)
-            self.postings[word, block] = np.array(places), np.array(weights)
-            self.largest[word, block] = max(weights)
+        self.ids, self.labels, self.base_rate = ids, labels, base_rate
+        words = np.concatenate([np.empty(0, np.int32), *[v.words for v in vectors]])
+        weights = np.concatenate([np.empty(0, np.float32), *[v.weights for v in vectors]]).astype(np.float32)
+        places = np.repeat(np.arange(len(ids), dtype=np.int32), [len(v.words) for v in vectors])
+        frequent = np.flatnonzero(np.bincount(words, minlength=n_words) > DENSE_SHARE * len(ids))
+        self.row = np.full(n_words, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.dense = np.zeros((len(frequent), len(ids)), np.float32)
+        row = self.row[words]
+        self.dense[row[row >= 0], places[row >= 0]] = weights[row >= 0]
+        order = np.flatnonzero(row < 0)
+        order = order[np.argsort(words[order], kind="stable")]
+        self.places, self.weights = places[order], weights[order]
+        self.starts = np.searchsorted(words[order], np.arange(n_words + 1))
+
+    def cosines(self, queries: list[Vector]) -> np.ndarray:
+        """Cosine of every query with every example."""
+        frequent = np.zeros((len(queries), len(self.dense)), np.float32)
+        for weights, query in zip(frequent, queries, strict=True):
+            row = self.row[query.words]
+            weights[row[row >= 0]] = query.weights[row >= 0]
+        cosines = frequent @ self.dense
+        for total, query in zip(cosines, queries, strict=True):
+            starts = self.starts[query.words]
+            sizes = self.starts[query.words + 1] - starts
+            at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            total += np.bincount(self.places[at], np.repeat(query.weights, sizes) * self.weights[at], minlength=len(total))
+        return cosines
 
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` most similar examples, best first; fewer if fewer share a word."""
-        bounds = query.weights @ self.largest[query.words]
-        places, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == k and bounds[block] <= cosines[-1]:
-                break
-            scores = np.zeros(BLOCK)
-            for word, weight in zip(query.words.tolist(), query.weights.tolist(), strict=True):
-                if (word, block) in self.postings:
-                    at, weights = self.postings[word, block]
-                    scores[at] += weight * weights
-            found = np.flatnonzero(scores)
-            places = np.concatenate([places, found + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[found]])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def vote(self, query: Vector, k: int = NEIGHBOURS) -> tuple[float, list[dict]]:
-        """Chance of being toxic by the neighbours' weighted votes, and the three nearest as evidence."""
-        if not len(query.words):
-            return self.base_rate, []
-        places, cosines = self.nearest(query, k)
-        votes = float(cosines @ self.labels[places]) + PRIOR_WEIGHT * self.base_rate
-        evidence = [{"doc_id": int(self.ids[p]), "cosine": float(c), "toxic": int(self.labels[p])}
-                    for p, c in zip(places[:3], cosines[:3], strict=True)]
-        return votes / (float(cosines.sum()) + PRIOR_WEIGHT), evidence
-
-
-def vector_of(words: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray, rarity: np.ndarray) -> Vector:
-    """Unit TF-IDF vector of a text's vocabulary words."""
-    at = np.searchsorted(vocabulary, words)
-    weights = (1 + np.log(counts)) * rarity[at]
-    return Vector(at, weights / max(np.sqrt(weights @ weights), 1e-12))
+        return self._largest(self.cosines([query])[0], k)
+
+    @staticmethod
+    def _largest(cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        places = np.flatnonzero((cosines >= least) & (cosines > 0))
+        places = places[np.lexsort((places, -cosines[places]))[:k]]
+        return places, cosines[places].astype(float)
+
+    def vote(self, queries: list[Vector], k: int = NEIGHBOURS) -> Iterator[tuple[float, list[dict]]]:
+        """Each query's chance of being toxic by its neighbours' weighted votes, and the three nearest as evidence."""
+        for start in range(0, len(queries), TOGETHER):
+            together = queries[start:start + TOGETHER]
+            for query, cosines in zip(together, self.cosines(together), strict=True):
+                places, cosines = self._largest(cosines, k)
+                if not len(query.words) or not len(places):
+                    yield self.base_rate, []
+                    continue
+                votes = float(cosines @ self.labels[places]) + PRIOR_WEIGHT * self.base_rate
+                evidence = [{"doc_id": int(self.ids[p]), "cosine": float(c), "toxic": int(self.labels[p])}
+                            for p, c in zip(places[:3], cosines[:3], strict=True)]
+                yield votes / (float(cosines.sum()) + PRIOR_WEIGHT), evidence
+
+
+def vectors_of(words: pa.ListArray, counts: pa.ListArray, vocabulary: np.ndarray, importance: np.ndarray) -> list[Vector]:
+    """Unit vector of each text's vocabulary words."""
+    vectors = []
+    for hashes, often in zip(words, counts, strict=True):
+        hashes, often = hashes.values.to_numpy().view(np.uint64), often.values.to_numpy()
+        at = np.searchsorted(vocabulary, hashes)
+        known = np.flatnonzero(at < len(vocabulary))
+        known = known[vocabulary[at[known]] == hashes[known]]
+        weights = (1 + np.log(often[known])) * importance[at[known]]
+        weights /= max(np.sqrt(weights @ weights), 1e-12)
+        vectors.append(Vector(at[known].astype(np.int32), weights.astype(np.float32)))
+    return vectors
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES) -> DataFrame:
@@ -154,43 +195,31 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, most_examples: int =
     chosen = F.broadcast(materialize(training_labels(labels, "toxic", most_examples)))
     examples = materialize(word_counts(documents.join(chosen, "doc_id", "left_semi")).join(chosen, "doc_id"))
     n, n_toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    vocabulary = choose_vocabulary(examples, n, n_toxic) if 0 < n_toxic < n else np.empty(0, np.uint64)
-
-    counted = materialize(word_counts(documents, vocabulary))
-    found = counted.select(F.explode("words").alias("word")).groupBy("word").count().toPandas()
-    frequency = dict(zip(found["word"].to_numpy(np.int64).view(np.uint64).tolist(), found["count"], strict=True))
-    rarity = np.log1p(counted.count() / np.array([frequency.get(w, 1) for w in vocabulary.tolist()], float))
+    vocabulary, association = choose_vocabulary(examples, n, n_toxic)
+    frequency = document_frequency(documents, vocabulary)
+    importance = np.log1p(documents.count() / np.maximum(frequency, 1)) * np.sqrt(1 + association)
 
-    rows = counted.join(chosen, "doc_id").orderBy("doc_id").toPandas()
-    vectors = [vector_of(np.array(w, np.int64).view(np.uint64), np.array(c, float), vocabulary, rarity)
-               for w, c in zip(rows["words"], rows["counts"], strict=True)]
+    rows = examples.orderBy("doc_id").toArrow().combine_chunks()
+    vectors = vectors_of(rows["words"], rows["counts"], vocabulary, importance)
     known = np.array([len(v.words) > 0 for v in vectors], bool)
-    toxic = rows["label"].to_numpy(float)
+    toxic = rows["label"].to_numpy().astype(float)
     base_rate = float(toxic[~known].mean()) if (~known).any() else n_toxic / max(n, 1)
-    index = ExampleIndex(rows["doc_id"].to_numpy(np.int64)[known], toxic[known],
+    index = ExampleIndex(rows["doc_id"].to_numpy()[known], toxic[known],
                          [v for v, k in zip(vectors, known, strict=True) if k], len(vocabulary), base_rate)
-    shared = documents.sparkSession.sparkContext.broadcast((index, vocabulary, rarity))
+    shared = documents.sparkSession.sparkContext.broadcast((index, vocabulary, importance))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, vocabulary, rarity = shared.value
-        remembered: dict[tuple, tuple[float, list[dict]]] = {}
+        index, vocabulary, importance = shared.value
         for batch in batches:
-            results = []
-            for words, counts in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                key = (*words, *counts)
-                if key not in remembered:
-                    if len(remembered) >= 100_000:
-                        remembered.clear()
-                    remembered[key] = index.vote(vector_of(
-                        np.array(words, np.int64).view(np.uint64), np.array(counts, float), vocabulary, rarity))
-                results.append(remembered[key])
+            results = list(index.vote(vectors_of(batch.column("words"), batch.column("counts"), vocabulary, importance)))
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([r[0] for r in results], pa.float64()),
                 pa.array([r[1] for r in results], pa.list_(pa.struct(
                     {"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.int32()})))],
                 names=["doc_id", "score", "evidence"])
 
-    scored = counted.mapInArrow(score, "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>")
+    scored = word_counts(documents, vocabulary).mapInArrow(
+        score, "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, toxic: int>>")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 

@@ -212,6 +212,16 @@ def test_nearest_examples_judge_held_out_documents(spark):
     assert len(held) > 40 and all(r.predicted == int(r.doc_id % 4 == 0) for r in held)
 
 
+def test_examples_with_the_same_rare_words_judge_a_text(spark):
+    # Invented words; each stands in the four texts of one topic only, and every fourth topic is toxic.
+    texts = [" ".join(f"topic{i // 4}word{k}" for k in range(12)) for i in range(160)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i // 4 % 4 == 0)) for i in range(160)], "doc_id long, toxic int")
+    held = [r for r in toxicity.score_toxicity(documents, labels).collect() if r.held_out]
+    judged = [r for r in held if r.evidence]
+    assert len(judged) > 20 and all(r.predicted == int(r.doc_id // 4 % 4 == 0) for r in judged)
+
+
 def test_index_finds_the_most_similar_examples():
     rng = np.random.default_rng(7)
 
