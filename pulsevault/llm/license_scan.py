@@ -4,11 +4,12 @@ Licence names are found as consecutive words. Notices that are worded a little
 differently are found by the words they share with a template: a block of text matches
 if it contains at least ``CONTAINMENT`` of the template's different words. Words are
 ordered from rare to frequent in the corpus, so a matching block holds one of the
-template's first few words (prefix filter), is long enough (length filter), and
-after each shared word can still reach the threshold (positional filter).
+template's first few words (prefix filter); only words near one of these are counted. Texts with
+too few words are left out (length filter).
 
-Blocks are lines; longer lines are cut into overlapping blocks, so that every notice lies
-whole in one. Every line of every text is covered.
+Blocks are runs of words, whatever line ends and comment marks stand between them, so wrapped
+notices are found too. Their length follows from the template's, so that a short template does not match
+scattered words. A block is tried at every place of every text.
 
 Odd input: null and empty texts have no words, no labels and score 0. Repeated rows are
 scanned alike.
@@ -17,8 +18,9 @@ scanned alike.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,8 +57,8 @@ NOTICES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 CONTAINMENT = 0.9
-#: Words of a block; the next one begins half way.
-BLOCK_WORDS = 80
+#: Words of a block for each word of the template; leaves room for words put in, such as a comment word on each line.
+BLOCK_LENGTH = 1.25
 
 _TABLE = word_table(MARKS)
 
@@ -69,46 +71,61 @@ def _hashes(words: Sequence[bytes]) -> np.ndarray:
     return hash_words([b" ".join(words)], _TABLE).hashes
 
 
+class Notice(NamedTuple):
+    """A template: hashes of its different words, of the first ones from rare to frequent, and what a block needs."""
+
+    label: str
+    words: np.ndarray
+    first_words: np.ndarray
+    needed: int
+    block: int
+
+
 class NoticeIndex:
     """Templates with their words from rare to frequent."""
 
     def __init__(self, notices: Sequence[tuple[str, str]], frequency: Counter, containment: float):
-        def order(word: bytes):
-            return frequency[word], word
-
         self.templates = []
         for label, notice in notices:
-            words = sorted(set(words_of(notice.encode())), key=order)
-            self.templates.append((label, words, math.ceil(containment * len(words) - 1e-9)))
-        self.first_words = {w for _, words, needed in self.templates for w in words[:len(words) - needed + 1]}
-        self.first_hashes = np.sort(_hashes(sorted(self.first_words)))
-
-    def match(self, block: set[bytes]) -> Iterator[tuple[str, float]]:
-        """Labels of the templates that ``block`` contains, with the share of their words found."""
-        for label, words, needed in self.templates:
-            if len(block) < needed or block.isdisjoint(words[:len(words) - needed + 1]):
-                continue
-            found = 0
-            for place, word in enumerate(words):
-                found += word in block
-                if found + len(words) - place - 1 < needed:
-                    break
-            else:
-                yield label, found / len(words)
-
-    def scan(self, text: bytes) -> dict[str, float]:
-        """Best share of every label that some block of ``text`` matches."""
+            in_order = words_of(notice.encode())
+            hashes = _hashes(sorted(set(in_order), key=lambda w: (frequency[w], w)))
+            needed = math.ceil(containment * len(hashes) - 1e-9)
+            self.templates.append(Notice(label, hashes, hashes[:len(hashes) - needed + 1], needed, math.ceil(BLOCK_LENGTH * len(in_order))))
+        self.first_hashes = np.unique(np.concatenate([np.empty(0, np.uint64), *[t.first_words for t in self.templates]]))
+
+    def scan(self, hashes: np.ndarray) -> dict[str, float]:
+        """Best share of every label that some block of a text, given as its words' hashes, matches."""
         best: dict[str, float] = {}
-        for line in text.split(b"\n"):
-            words = words_of(line)
-            if self.first_words.isdisjoint(words):
+        for notice in self.templates:
+            rare = np.flatnonzero(np.isin(hashes, notice.first_words))
+            if len(hashes) < notice.needed or not len(rare):
                 continue
-            for start in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-                for label, share in self.match(set(words[start:start + BLOCK_WORDS])):
-                    best[label] = max(share, best.get(label, 0.0))
+            places = np.flatnonzero(np.isin(hashes, notice.words))
+            after = np.searchsorted(rare, places)
+            near = (places - rare[np.maximum(after - 1, 0)] < notice.block) & (after > 0)
+            near |= (rare[np.minimum(after, len(rare) - 1)] - places < notice.block) & (after < len(rare))
+            found = most_different(places[near], hashes[places[near]], notice.block)
+            if found >= notice.needed:
+                best[notice.label] = max(found / len(notice.words), best.get(notice.label, 0.0))
         return best
 
 
+def most_different(places: np.ndarray, words: np.ndarray, block: int) -> int:
+    """Largest number of different ``words`` whose ``places`` (ascending) lie in one block."""
+    most = first = 0
+    inside: defaultdict[int, int] = defaultdict(int)
+    places, words = places.tolist(), words.tolist()
+    for place, word in zip(places, words, strict=True):
+        inside[word] += 1
+        while place - places[first] >= block:
+            inside[words[first]] -= 1
+            if not inside[words[first]]:
+                del inside[words[first]]
+            first += 1
+        most = max(most, len(inside))
+    return most
+
+
 def word_frequency(documents: DataFrame, words: Sequence[bytes]) -> Counter:
     """Number of documents that hold each of ``words``."""
     hashes = _hashes(words)
@@ -147,7 +164,7 @@ def scan_licenses(documents: DataFrame, names: Sequence[tuple[str, str]] = LICEN
                 near = np.flatnonzero(np.isin(hashes, index.first_hashes))
                 noticed: list[dict[str, float]] = [{} for _ in texts]
                 for i in np.unique(np.searchsorted(offsets, near, side="right") - 1).tolist():
-                    noticed[i] = index.scan(texts[i])
+                    noticed[i] = index.scan(hashes[offsets[i]:offsets[i + 1]])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows.column("doc_id"),
                     "n_words": pa.array(np.diff(offsets), pa.int64()),

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -251,6 +252,15 @@ def test_licence_names_and_notices(spark):
     assert (found[4].labels, found[5].base_labels, found[5].labels) == ("apache", "", "mit")
 
 
+def test_wrapped_licence_notices(spark):
+    notice = dict(license_scan.NOTICES)["mit"]
+    wrapped = "# " + "\n# ".join(textwrap.wrap(notice, 40))
+    scattered = "This work " + "other " * 9 + "Licensed under " + "other " * 9 + "CC BY-NC 4.0"
+    texts = [f"import x\n{wrapped}\ny = 1", scattered, "x " * 300 + notice.replace(" ", "\n") + " y" * 300]
+    found = rows_by_id(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(3)] == ["mit", "cc-by", "mit"]
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "If Ann buys 1,500 apples and eats 7 pounds of them while Ann sings how many apples are left for the cat"
     texts = [item, item.replace("Ann", "Tom").replace("1,500", "12").replace("pounds", "kg"),
