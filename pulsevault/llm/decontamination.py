@@ -5,19 +5,20 @@ of template words are then joined by hash with those of the benchmark items. The
 words behind the placeholders must agree: within an item and a document, each
 original value stands for one value of the same type and the other way round. So a
 question with other numbers or names is caught, while a mere likeness of form is not.
-Windows that agree word for word need no such check.
+Windows that agree word for word, whatever their capitals, need no such check.
 
 Before the join, windows pass a bitmap of fixed size that holds all benchmark windows, so
 only likely matches leave the task that reads a text; the benchmark may have any size.
 
-Odd input: items shorter than a window are one window. Null, empty and wordless texts and items
+Odd input: items shorter than a window are one window of their own length; with fewer than
+``LEAST_FIXED`` words besides placeholders they are only found word for word. Null, empty and wordless texts and items
 match nothing. Rows without an id are left out. Repeated rows match like one.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -28,11 +29,14 @@ from pyspark.sql import functions as F
 
 from pulsevault.llm.bitmaps import bitmap_of, holds
 from pulsevault.llm.texts import MARKS, hash_words, text_slices, window_hashes, word_table
+from pulsevault.operators.sinks import materialize
 from pulsevault.sources.tables import read_table
 
 WINDOW = 10
 #: An item is found in a text by this many of its windows, or by half of them if it has fewer than twice as many.
 LEAST_WINDOWS = 4
+#: A template with fewer words besides its placeholders ("Who is Ann?") fits unrelated texts.
+LEAST_FIXED = 3
 
 UNITS = (
     "cm", "m", "km", "mm", "inch", "inches", "feet", "foot", "yard", "yards", "mile", "miles",
@@ -48,9 +52,10 @@ _SENTENCE_ENDS = np.frombuffer(b".!?:\n\"", np.uint8)
 
 
 class Template(NamedTuple):
-    """Template words of several texts: hashes, first word of each text, slot types (0: none) and the words' places."""
+    """Template words of several texts: hashes, the plain words' hashes, first word of each text, slot types (0: none) and places."""
 
     hashes: np.ndarray
+    plain: np.ndarray
     offsets: np.ndarray
     slots: np.ndarray
     starts: np.ndarray
@@ -59,8 +64,8 @@ class Template(NamedTuple):
 
 
 @cache
-def _unit_hashes() -> np.ndarray:
-    return np.sort(hash_words([" ".join(UNITS).encode()], word_table(MARKS)).hashes)
+def _hashes_of(words: str) -> np.ndarray:
+    return np.sort(hash_words([words.encode()], word_table(MARKS)).hashes)
 
 
 def template_of(texts: list[bytes]) -> Template:
@@ -77,14 +82,19 @@ def template_of(texts: list[bytes]) -> Template:
     opens = np.isin(before, _SENTENCE_ENDS)
     opens[words.offsets[:-1][words.offsets[:-1] < len(slots)]] = True
     slots[(first >= 65) & (first <= 90) & ~opens] = NAME
-    slots[np.isin(words.hashes, _unit_hashes())] = UNIT
+    slots[np.isin(words.hashes, _hashes_of(" ".join(UNITS)))] = UNIT
     slots[(first >= 48) & (first <= 57)] = NUMBER
     hashes = np.where(slots > 0, slots.astype(np.uint64), words.hashes)
-    return Template(hashes, words.offsets, slots, words.starts, words.ends, chars)
+    return Template(hashes, words.hashes, words.offsets, slots, words.starts, words.ends, chars)
 
 
-def _windows(documents: DataFrame, id_column: str, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, place, window, values): every template window, or those in the bitmap ``wanted``, with its slots' words."""
+def _windows(documents: DataFrame, id_column: str, sizes: Sequence[int], wanted: np.ndarray | None = None) -> DataFrame:
+    """(id, place, window, plain, fixed, size, values) of every window of ``sizes`` words, or of those in the bitmap ``wanted``.
+
+    window and plain are the hashes of the template and of the words themselves, fixed counts the
+    words that are no placeholders, and values has the placeholders' words. Without ``wanted``, texts
+    shorter than the only size are one window.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,24 +102,34 @@ def _windows(documents: DataFrame, id_column: str, size: int, wanted: np.ndarray
             for rows, texts in text_slices(batch):
                 template = template_of(texts)
                 counts = np.diff(template.offsets)
-                hashes = window_hashes(template.hashes, size)
-                text = np.repeat(np.arange(len(texts)), np.maximum(counts - size + 1, 0))
-                place = np.arange(len(text)) - np.repeat(np.cumsum(np.maximum(counts - size + 1, 0)) - np.maximum(counts - size + 1, 0),
-                                                         np.maximum(counts - size + 1, 0))
-                at = template.offsets[text] + place
-                hashes = hashes[at] if len(at) else np.empty(0, np.uint64)
-                if shared.value is not None:
-                    likely = holds(shared.value, hashes)
-                    text, place, at, hashes = text[likely], place[likely], at[likely], hashes[likely]
-                values = [[f"{template.slots[i]}:{template.chars[template.starts[i]:template.ends[i]].decode(errors='replace').lower()}"
-                           for i in range(a, a + size) if template.slots[i]] for a in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(id_column).take(pa.array(text)), pa.array(place, pa.int64()),
-                     pa.array(hashes.view(np.int64)), pa.array(values, pa.list_(pa.string()))],
-                    names=["id", "place", "window", "values"])
+                for size in sizes if shared.value is not None else range(1, sizes[0] + 1):
+                    n_windows = np.maximum(counts - size + 1, 0)
+                    if shared.value is None and size < sizes[0]:
+                        n_windows = (counts == size).astype(np.int64)
+                    text = np.repeat(np.arange(len(texts)), n_windows)
+                    place = np.arange(len(text)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+                    at = template.offsets[text] + place
+                    if not len(at):
+                        continue
+                    hashes, plain = window_hashes(template.hashes, size)[at], window_hashes(template.plain, size)[at]
+                    if shared.value is not None:
+                        likely = holds(shared.value, hashes) | holds(shared.value, plain)
+                        text, place, at, hashes, plain = text[likely], place[likely], at[likely], hashes[likely], plain[likely]
+                    values = [[f"{template.slots[i]}:{template.chars[template.starts[i]:template.ends[i]].decode(errors='replace').lower()}"
+                               for i in range(a, a + size) if template.slots[i]] for a in at.tolist()]
+                    yield pa.RecordBatch.from_arrays(
+                        [rows.column(id_column).take(pa.array(text)), pa.array(place, pa.int64()), pa.array(hashes.view(np.int64)),
+                         pa.array(plain.view(np.int64)), pa.array([size - len(v) for v in values], pa.int64()),
+                         pa.array([size] * len(values), pa.int64()), pa.array(values, pa.list_(pa.string()))],
+                        names=["id", "place", "window", "plain", "fixed", "size", "values"])
 
     return documents.where(F.col(id_column).isNotNull()).select(id_column, "text").mapInArrow(
-        cut, "id long, place long, window long, values array<string>")
+        cut, "id long, place long, window long, plain long, fixed long, size long, values array<string>")
+
+
+def _with_keys(windows: DataFrame) -> DataFrame:
+    """One row for each hash by which a window may be found."""
+    return windows.withColumn("key", F.explode(F.array_distinct(F.array("window", "plain"))))
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -118,21 +138,29 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, window: int
 
     share is the part of the item's windows that the document holds.
     """
-    items = _windows(benchmark, "item_id", window).withColumnsRenamed({"id": "item_id", "values": "item_values"})
-    wanted = bitmap_of(items, "window")
-    found = _windows(documents, "doc_id", window, wanted).withColumnRenamed("id", "doc_id")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("of"))
-    met = found.join(items.drop("place"), "window").groupBy("doc_id", "item_id").agg(
+    items = materialize(_windows(benchmark, "item_id", [window]))
+    keyed = _with_keys(items)
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    found = _with_keys(_windows(documents, "doc_id", sizes, bitmap_of(keyed, "key"))).select(
+        F.col("id").alias("doc_id"), "key", F.col("plain").alias("own_plain"), "values")
+    of = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("window").alias("of"))
+    literal = F.col("own_plain") == F.col("plain")
+    met = found.join(keyed.withColumnRenamed("values", "item_values"), "key").where(
+        literal | (F.col("fixed") >= LEAST_FIXED) | (F.col("size") == window)).select(
+        "doc_id", F.col("id").alias("item_id"), "window", literal.alias("literal"),
+        "item_values", F.when(literal, F.col("item_values")).otherwise(F.col("values")).alias("values"))
+    grouped = met.groupBy("doc_id", "item_id").agg(
         F.countDistinct("window").alias("n_windows"),
-        F.countDistinct(F.when(F.col("values") == F.col("item_values"), F.col("window"))).alias("n_literal"),
+        F.countDistinct(F.when(F.col("literal"), F.col("window"))).alias("n_literal"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("own"))))).alias("pairs"))
     n_pairs = F.size("pairs")
     agree = (F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))) == n_pairs) & (
         F.size(F.array_distinct(F.transform("pairs", lambda p: p["own"]))) == n_pairs)
     needed = F.least(F.lit(least_windows), F.ceil(F.col("of") / 2))
-    return met.join(sizes, "item_id").where(
-        (F.col("n_literal") >= needed) | (F.col("n_windows") >= needed) & agree).select(
-        "doc_id", "item_id", "n_windows", (F.col("n_windows") / F.col("of")).alias("share"), n_pairs.alias("n_slots"))
+    best = grouped.join(of, "item_id").where(
+        (F.col("n_literal") >= needed) | (F.col("n_windows") >= needed) & agree).groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("n_windows", (F.col("n_windows") / F.col("of")).alias("share"), n_pairs.alias("n_slots"))).alias("best"))
+    return best.select("doc_id", "item_id", "best.*")
 
 
 def find_benchmark_items_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

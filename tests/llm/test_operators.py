@@ -272,6 +272,19 @@ def test_benchmark_items_with_other_values(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 7), (1, 7)}
 
 
+def found_items(spark, texts, items):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(documents, benchmark).collect()}
+
+
+def test_short_benchmark_items(spark):
+    items = ["What is the capital of France?", "Who is Ann?"]
+    texts = ["Quiz: what is the capital of France? Paris.", "Jim has 5 apples. Jim buys 6 pears.", "Jim has 5 apples. Ann buys 6 pears.",
+             "Who is Bob?", "So who is Ann?", "What is the capital"]
+    assert found_items(spark, texts, items) == {(0, 0), (4, 1)}
+
+
 def test_url_rules_and_terms(spark):
     urls = ["http://www.Example.com/en/1?x#y", "https://a.example.com/en/", "http://a.example.com/de/", "http://b.net/es/x", "http://b.net",
             "http://casino.example.org/", "http://casinos-in-history.org/", "http://free-pills.org/a", "http://freepills.org", None, "nothing", "http://x.com"]
