@@ -2,9 +2,10 @@
 
 Texts are put into template form: numbers, names and units become typed placeholders. Windows
 of template words are then joined by hash with those of the benchmark items. The
-words behind the placeholders must agree: within an item and a document, each
+words behind the placeholders must agree: within an item and one place of a document, each
 original value stands for one value of the same type and the other way round. So a
-question with other numbers or names is caught, while a mere likeness of form is not.
+question with other numbers or names is caught, while a mere likeness of form is not. A
+document may hold an item several times with different values.
 Windows that agree word for word, whatever their capitals, need no such check.
 
 Before the join, windows pass a bitmap of fixed size that holds all benchmark windows, so
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsevault.llm.bitmaps import bitmap_of, holds
@@ -37,6 +38,21 @@ WINDOW = 10
 LEAST_WINDOWS = 4
 #: A template with fewer words besides its placeholders ("Who is Ann?") fits unrelated texts.
 LEAST_FIXED = 3
+#: Matches whose places are shifted by up to this many words against each other belong together: words were put in or left out.
+LARGEST_SHIFT = 3
+
+#: Words that open sentences without being names.
+COMMON_WORDS = """
+a about above according after again all along also although always among an and another any are as assume at based be because
+before below besides between both but by calculate can choose complete compute consider could define describe determine did do
+does draw during each either estimate evaluate even every everyone everything examine explain express fill finally find first for from
+give given has have he help hence her here his how however identify if imagine in instead into is it its just last later
+let like list many more most multiply my name neither next no nobody none not note now of often on once one only or other our out
+over please predict prove read recall second select she should show similarly simplify since so solve some someone sometimes
+state subtract such suppose take than that the their them then there therefore these they think this those though through thus to
+today together two under until up use using was we were what when where whether which while who whom whose why with without
+would write yes yet you your
+""".split()
 
 UNITS = (
     "cm", "m", "km", "mm", "inch", "inches", "feet", "foot", "yard", "yards", "mile", "miles",
@@ -69,7 +85,7 @@ def _hashes_of(words: str) -> np.ndarray:
 
 
 def template_of(texts: list[bytes]) -> Template:
-    """Replace numbers, names (capitalised words inside a sentence) and units by placeholders."""
+    """Replace numbers, names (capitalised words, but no common word that opens a sentence) and units by placeholders."""
     texts = [_IN_NUMBER.sub(b"", t) for t in texts]
     chars = b"\n".join([*texts, b""])
     words = hash_words(texts, word_table(MARKS))
@@ -81,7 +97,8 @@ def template_of(texts: list[bytes]) -> Template:
     before = buffer[np.maximum.accumulate(filled)[np.maximum(words.starts - 1, 0)]]
     opens = np.isin(before, _SENTENCE_ENDS)
     opens[words.offsets[:-1][words.offsets[:-1] < len(slots)]] = True
-    slots[(first >= 65) & (first <= 90) & ~opens] = NAME
+    capital = np.flatnonzero((first >= 65) & (first <= 90))
+    slots[capital[~(opens[capital] & np.isin(words.hashes[capital], _hashes_of(" ".join(COMMON_WORDS))))]] = NAME
     slots[np.isin(words.hashes, _hashes_of(" ".join(UNITS)))] = UNIT
     slots[(first >= 48) & (first <= 57)] = NUMBER
     hashes = np.where(slots > 0, slots.astype(np.uint64), words.hashes)
@@ -132,24 +149,38 @@ def _with_keys(windows: DataFrame) -> DataFrame:
     return windows.withColumn("key", F.explode(F.array_distinct(F.array("window", "plain"))))
 
 
+def _with_groups(met: DataFrame) -> DataFrame:
+    """Put each match into the groups whose slots are checked together.
+
+    These are the matches with the same shift between item and document, those with neighbouring shifts, and
+    all of the document.
+    """
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    begins = F.coalesce((F.col("shift") - F.lag("shift").over(in_order) > LARGEST_SHIFT).cast("long"), F.lit(0))
+    runs = met.withColumn("begins", begins).withColumn("run", F.sum("begins").over(in_order))
+    return runs.withColumn("group", F.explode(F.array(
+        F.struct(F.lit(0).alias("kind"), F.col("shift").alias("at")), F.struct(F.lit(1).alias("kind"), F.col("run").alias("at")),
+        F.struct(F.lit(2).alias("kind"), F.lit(0).cast("long").alias("at")))))
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                          least_windows: int = LEAST_WINDOWS) -> DataFrame:
     """(doc_id, item_id, n_windows, share, n_slots) for every benchmark item found in a document.
 
-    share is the part of the item's windows that the document holds.
+    share is the part of the item's windows that the document holds, at the place where it holds most.
     """
     items = materialize(_windows(benchmark, "item_id", [window]))
     keyed = _with_keys(items)
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
     found = _with_keys(_windows(documents, "doc_id", sizes, bitmap_of(keyed, "key"))).select(
-        F.col("id").alias("doc_id"), "key", F.col("plain").alias("own_plain"), "values")
+        F.col("id").alias("doc_id"), "key", F.col("place").alias("own_place"), F.col("plain").alias("own_plain"), "values")
     of = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("window").alias("of"))
     literal = F.col("own_plain") == F.col("plain")
     met = found.join(keyed.withColumnRenamed("values", "item_values"), "key").where(
         literal | (F.col("fixed") >= LEAST_FIXED) | (F.col("size") == window)).select(
-        "doc_id", F.col("id").alias("item_id"), "window", literal.alias("literal"),
+        "doc_id", F.col("id").alias("item_id"), "window", (F.col("own_place") - F.col("place")).alias("shift"), literal.alias("literal"),
         "item_values", F.when(literal, F.col("item_values")).otherwise(F.col("values")).alias("values"))
-    grouped = met.groupBy("doc_id", "item_id").agg(
+    grouped = _with_groups(met).groupBy("doc_id", "item_id", "group").agg(
         F.countDistinct("window").alias("n_windows"),
         F.countDistinct(F.when(F.col("literal"), F.col("window"))).alias("n_literal"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item_values").alias("item"), F.col("values").alias("own"))))).alias("pairs"))

@@ -279,10 +279,18 @@ def found_items(spark, texts, items):
 
 
 def test_short_benchmark_items(spark):
-    items = ["What is the capital of France?", "Who is Ann?"]
+    items = ["What is the capital of France?", "Tom has 3 apples. Tom buys 4 pears.", "Who is Ann?"]
     texts = ["Quiz: what is the capital of France? Paris.", "Jim has 5 apples. Jim buys 6 pears.", "Jim has 5 apples. Ann buys 6 pears.",
              "Who is Bob?", "So who is Ann?", "What is the capital"]
-    assert found_items(spark, texts, items) == {(0, 0), (4, 1)}
+    assert found_items(spark, texts, items) == {(0, 0), (1, 1), (4, 2)}
+
+
+def test_items_repeated_with_other_values(spark):
+    item = "Tom buys 15 apples and 7 pears at the shop. Tom eats 2 of them. How many are left for the cat?"
+    first = item.replace("Tom", "Jim").replace("15", "20")
+    second = item.replace("Tom", "Eve").replace("15", "31").replace("7", "9")
+    texts = [f"{first} {second}", first, item.replace("Tom eats", "Eve eats"), item.lower()]
+    assert found_items(spark, texts, [item]) == {(0, 0), (1, 0), (3, 0)}
 
 
 def test_url_rules_and_terms(spark):
