@@ -1,9 +1,11 @@
 """URL filter: host and path rules first, a weighted vocabulary for the rest.
 
 Rules name a host and a path prefix and decide the urls they fit. Every other
-url is judged by its words: one Aho-Corasick pass finds all vocabulary terms,
-terms inside longer words or after "?" or "#" do not count, and a url is
-blocked by a single strict term or by several different soft terms.
+url is judged by its words: an Aho-Corasick automaton finds all vocabulary terms,
+terms inside longer words do not count, and a url is blocked by a single strict
+term or by several different soft terms. Strict terms count in the whole url, soft terms
+everywhere but in the names of parameters, where words such as "ads" or "track" are
+common. Escaped characters (%20) are read as what they stand for.
 
 Odd input: a null url, or one without "://", has an empty host and path, fits
 no rule and is allowed unless its text holds blocked terms. Repeated rows are
@@ -12,8 +14,10 @@ judged alike; other columns of the pages are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,9 +87,23 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]):
     return found
 
 
+def without_parameter_names(url: str) -> str:
+    """``url`` with only the values of the parameters after "?" and "#"; a part without "=" is plain text and stays."""
+    start, *parts = re.split(r"[?#]", url)
+    values = ["&".join(p.partition("=")[2] for p in re.split("[&;]", part)) if "=" in part else part for part in parts]
+    return "?".join([start, *values])
+
+
 def count_terms(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
     """Different strict and soft terms that stand as whole words in ``url``."""
-    text = url.lower()
+    n_strict, n_soft = _count_words(url, strict, soft)
+    if n_soft and ("?" in url or "#" in url):
+        n_soft = _count_words(without_parameter_names(url), strict, soft)[1]
+    return n_strict, n_soft
+
+
+def _count_words(url: str, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
+    text = unquote(url).lower()
     hits = set()
     for last, (term, is_strict) in _automaton(strict, soft).iter(text):
         before, after = text[max(0, last - len(term)):last - len(term) + 1], text[last + 1:last + 2]
@@ -115,7 +133,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_R
     parts = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = parts.select(
         "page_id", "host", "path", fitting_rule(F.col("host"), F.col("path"), rules).alias("fit"),
-        term_counts(F.regexp_extract("url", r"(?s)^[^?#]*", 0), strict, soft).alias("terms"))
+        term_counts(F.col("url"), strict, soft).alias("terms"))
     blocked = (F.col("terms.n_strict") >= 1) | (F.col("terms.n_soft") >= soft_needed)
     return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),

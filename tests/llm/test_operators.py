@@ -303,6 +303,12 @@ def test_url_rules_and_terms(spark):
     assert (found[0].host, found[0].path, found[9].host, found[10].path) == ("www.example.com", "/en/1", "", "")
 
 
+def test_terms_in_parameters():
+    urls = {"http://x.org/search?q=porn": (1, 0), "http://x.org/a?ads=1&track=2": (0, 0), "http://x.org/?q=free+poker": (0, 2),
+            "http://x.org/a#hot%20casino": (1, 0), "http://x.org/free?free=poker": (0, 2), "http://x.org/?poker": (0, 1)}
+    assert {u: url_filter.count_terms(u, url_filter.STRICT_TERMS, url_filter.SOFT_TERMS) for u in urls} == urls
+
+
 def test_empty_tables_give_empty_results(documents, labels, model_file):
     none = documents.where("doc_id < 0")
     for result in (
