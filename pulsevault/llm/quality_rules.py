@@ -12,9 +12,9 @@ meets in partial aggregates, so a source may hold any share of the rows.
 
 Odd input: a null or empty text has no words and fails the length limit. Null
 languages and sources are values of their own. Kinds with fewer than
-``LEAST_DOCUMENTS`` usable documents are judged with their whole language, rare
-languages with the whole corpus, and with too few documents at all only the
-fixed limits apply.
+``LEAST_DOCUMENTS`` usable documents are judged by their whole language, rare
+languages by the whole corpus, and with too few documents at all only the
+fixed limits apply. Repeated rows are judged alike.
 """
 
 from __future__ import annotations
@@ -112,15 +112,16 @@ def base_failed() -> Column:
 
 
 def with_kind(rows: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Add ``kind``: language and source, or only the language, or nothing, so that each kind has ``least`` rows."""
-    levels = [F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("{}")]
+    """Add ``kinds``: language and source, the language, all rows; and ``kind``, the first of them with ``least`` rows, or all."""
+    with_nulls = {"ignoreNullFields": "false"}
+    levels = [F.to_json(F.struct("lang", "source"), with_nulls), F.to_json(F.struct("lang"), with_nulls), F.lit("{}")]
     named = rows.withColumns({f"_level{i}": level for i, level in enumerate(levels)})
     for i in range(2):
         large = named.groupBy(f"_level{i}").count().where(F.col("count") >= least).select(
             f"_level{i}", F.lit(True).alias(f"_large{i}"))
         named = named.join(large, f"_level{i}", "left")
     kind = F.when(F.col("_large0"), F.col("_level0")).when(F.col("_large1"), F.col("_level1")).otherwise(F.col("_level2"))
-    return named.select(*rows.columns, kind.alias("kind"))
+    return named.select(*rows.columns, F.array(*[f"_level{i}" for i in range(3)]).alias("kinds"), kind.alias("kind"))
 
 
 def _whitening(stats: DataFrame, names: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -186,14 +187,16 @@ def judge_quality(documents: DataFrame, farthest: float = FARTHEST) -> DataFrame
     """
     names = list(STATISTICS)
     counts = materialize(text_counts(documents))
-    usable = materialize(with_kind(counts.where(~base_failed()).select(
-        "doc_id", "lang", "source", "word_chars", *[f().alias(x) for x, f in STATISTICS.items()])))
-    large = usable.groupBy("kind").count().where(F.col("count") >= LEAST_DOCUMENTS).select("kind")
-    estimates = robust_estimates(usable.join(large, "kind", "left_semi"), names)
+    usable = materialize(with_kind(counts.where(~base_failed()).withColumns({x: f() for x, f in STATISTICS.items()})))
+    # A kind is estimated from all its rows, also from those that are judged by a finer one.
+    members = materialize(usable.select(F.explode("kinds").alias("kind"), *names).join(usable.select("kind").distinct(), "kind", "left_semi"))
+    large = members.groupBy("kind").count().where(F.col("count") >= LEAST_DOCUMENTS).select("kind")
+    estimates = robust_estimates(members.join(large, "kind", "left_semi"), names)
     scale = CHI_SQUARE_MEDIAN[len(names)] / F.greatest("median_distance", F.lit(1e-9))
     weight = F.col("word_chars") / (F.col("word_chars") + HALF_WEIGHT)
-    distances = usable.join(estimates, "kind").select("doc_id", (_squared_distance(names) * scale * weight).alias("distance"))
-    return counts.join(distances, "doc_id", "left").select(
+    measured = usable.join(estimates, "kind", "left").select(*counts.columns, (_squared_distance(names) * scale * weight).alias("distance"))
+    failed = counts.where(base_failed()).withColumn("distance", F.lit(None).cast("double"))
+    return measured.unionByName(failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed().alias("base_failed"),
         (~base_failed() & (F.coalesce("distance", F.lit(0.0)) <= farthest)).alias("kept"), "distance")

@@ -194,6 +194,14 @@ def test_outliers_of_a_kind_are_rejected(spark):
     assert {r.doc_id for r in quality_rules.judge_quality(documents).where("not kept").collect()} == {150, 151, 152}
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS, k=80)).capitalize() + "." for _ in range(170)] + ["### ".join(rng.choices(WORDS, k=80))] * 2
+    rows = [(i, t, "en", "large" if i < 150 else "small") for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge_quality(documents).where("not kept").collect()} == {170, 171}
+
+
 def test_preferences_rank_held_out_documents(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(WORDS, k=60)) if i % 3 else "| ".join(rng.choices(WORDS, k=60)) for i in range(300)]
