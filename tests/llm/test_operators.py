@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pulsevault.llm import (
     decontamination,
     jaccard_join,
@@ -24,6 +25,7 @@ from pulsevault.llm import (
     toxicity,
     url_filter,
 )
+from pulsevault.operators.sinks import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, spans string, set_key string"
 WORDS = [a + b for a, b in itertools.product(["ba", "co", "di", "fu", "ge", "li"], ["ma", "no", "pe", "ri", "su", "ta"])]
@@ -202,6 +204,20 @@ def test_small_sources_are_judged_by_their_language(spark):
     assert {r.doc_id for r in quality_rules.judge_quality(documents).where("not kept").collect()} == {170, 171}
 
 
+def test_pipeline_decides_by_row(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(WORDS, k=80)).capitalize() + "." for _ in range(150)]
+    bad = "### ".join(rng.choices(WORDS, k=80))
+    # Made-up rows: each twice; a clean and a bad text under one id; a bad text without id.
+    rows = [(i, t, "en", "s") for i, t in enumerate(texts)] * 2 + [(3, bad, "en", "s"), (None, bad, "en", "s")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert quality_rules.judge_quality(documents).count() == 302
+    good = materialize(corpus_pipeline.keep_good_quality(spark, documents, ""))
+    assert sorted((r.doc_id, r.text) for r in good.collect()) == sorted((i, t) for i, t in enumerate(texts) for _ in range(2))
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, good, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == list(enumerate(texts))
+
+
 def test_preferences_rank_held_out_documents(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(WORDS, k=60)) if i % 3 else "| ".join(rng.choices(WORDS, k=60)) for i in range(300)]
