@@ -80,3 +80,43 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     if data:
         out.write(bytearray(data))
     out.close()
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, written the same way however it was given."""
+    _, fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    """Copy files, given as (source, target), in Spark tasks; only their names pass the driver."""
+    if not pairs:
+        return
+    full = [(full_path(spark, a), full_path(spark, b)) for a, b in pairs]
+    for folder in {target.rsplit("/", 1)[0] for _, target in full}:
+        mkdirs(spark, folder)
+    tasks = spark.createDataFrame(full, "source string, target string").repartition(min(len(full), 64))
+    tasks.mapInArrow(_copy_batches, "copied long").agg({"copied": "sum"}).collect()
+
+
+def _copy_batches(batches):
+    import shutil
+
+    import pyarrow as pa
+    from pyarrow.fs import FileSystem
+
+    for batch in batches:
+        for source, target in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            source_fs, source_path = FileSystem.from_uri(_uri(source))
+            target_fs, target_path = FileSystem.from_uri(_uri(target))
+            with source_fs.open_input_stream(source_path) as data, target_fs.open_output_stream(target_path) as copy:
+                shutil.copyfileobj(data, copy, 1 << 20)
+        yield pa.RecordBatch.from_pydict({"copied": pa.array([batch.num_rows], pa.int64())})
+
+
+def _uri(path: str) -> str:
+    """Hadoop writes paths without escapes, and local files with one slash; other libraries want URIs."""
+    from urllib.parse import quote
+
+    scheme, rest = path.split(":", 1)
+    return f"{scheme}://{quote(rest.removeprefix('//'), safe='/:@')}"
