@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsevault.functions.hashing import hash_diff
 from pulsevault.operators.dedup import first_per_key, latest_per_key
-from pulsevault.operators.history import close_intervals
+from pulsevault.operators.history import close_intervals, keep_changes
 from pulsevault.plans.staging import stage_crm_providers, stage_payments, stage_providers
 from pulsevault.plans.vault import vault_hubs
 from pulsevault.operators.sinks import write_table
@@ -100,6 +100,45 @@ def provider_profile_history(staged_export: DataFrame) -> DataFrame:
     return closed.select("provider_id", "valid_from", "valid_to", "is_current", *PROFILE_PAYLOAD)
 
 
+def _versions(staged: DataFrame, key: str) -> DataFrame:
+    """One row per key and instant of change, with the instant at which the next replaces it."""
+    latest = latest_per_key(staged, [key, "updated_at"], ["created_at"])
+    return close_intervals(latest, [key], "updated_at", valid_from="since", valid_to="until")
+
+
+def crm_matches(staged_crm: DataFrame) -> DataFrame:
+    """For each NPI, which CRM row matched it when: contiguous intervals, from the beginning of time on."""
+    rows = _versions(staged_crm.where(F.col("crm_provider_id").isNotNull()), "crm_provider_id").where(F.col("npi").isNotNull())
+    beginning = rows.select("npi", F.to_timestamp(F.lit("0001-01-02 00:00:00")).alias("at"))
+    points = rows.select("npi", F.col("since").alias("at")).union(rows.select("npi", F.col("until").alias("at"))).union(beginning).distinct()
+    # An NPI has few CRM rows, all of which meet its few points.
+    valid = points.join(rows, "npi").where((F.col("since") <= F.col("at")) & (F.col("at") < F.col("until")))
+    best = first_per_key(valid, ["npi", "at"], [F.desc("updated_at"), F.asc("crm_provider_id")])
+    row = F.struct("crm_provider_id", "updated_at", *PROFILE_ATTRIBUTES).alias("crm")
+    matched = points.join(best.select("npi", "at", row), ["npi", "at"], "left")
+    return close_intervals(matched, ["npi"], "at", valid_from="since", valid_to="until").select("npi", "since", "until", "crm")
+
+
+def provider_dimension_history(staged_export: DataFrame, staged_crm: DataFrame) -> DataFrame:
+    """Type-2 provider dimension: at each instant, the newest attribute of the export row and the CRM row matched by NPI.
+
+    The change points of both histories are merged: every export version is cut where the CRM row behind its NPI
+    changes, and neighbouring periods with the same attributes are joined again.
+    """
+    export = _versions(staged_export.where(F.col("provider_id").isNotNull()), "provider_id").alias("e")
+    matches = crm_matches(staged_crm).alias("m")
+    overlap = (F.col("e.npi") == F.col("m.npi")) & (F.col("e.since") < F.col("m.until")) & (F.col("m.since") < F.col("e.until"))
+    periods = export.join(matches, overlap, "left")
+    newer = F.coalesce(F.col("m.crm.updated_at") > F.col("e.updated_at"), F.lit(False))
+    attributes = [F.when(newer, F.coalesce(F.col(f"m.crm.{a}"), F.col(f"e.{a}"))).otherwise(
+        F.coalesce(F.col(f"e.{a}"), F.col(f"m.crm.{a}"))).alias(a) for a in PROFILE_ATTRIBUTES]
+    periods = periods.select("e.provider_id", F.greatest("e.since", "m.since").alias("since"), "e.npi", *attributes, "e.is_active",
+                             F.col("m.crm.crm_provider_id").alias("crm_provider_id"))
+    values = ["npi", *PROFILE_ATTRIBUTES, "is_active", "crm_provider_id"]
+    changes = keep_changes(periods.withColumn("fingerprint", hash_diff(values, periods)), ["provider_id"], ["since"], "fingerprint")
+    return close_intervals(changes, ["provider_id"], "since").select("provider_id", "valid_from", "valid_to", "is_current", *values)
+
+
 def provider_dimension(hub_provider: DataFrame, profile_history: DataFrame, conformed: DataFrame) -> DataFrame:
     """Current attributes of every provider key, with its CRM id when matched on NPI."""
     current = profile_history.where("is_current").select(
@@ -130,6 +169,10 @@ def provider_profile_history_from_tables(spark: SparkSession, tables_dir: str) -
     return provider_profile_history(stage_providers(read_table(spark, tables_dir, "providers_raw")))
 
 
+def provider_dimension_history_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return provider_dimension_history(*_sides(spark, tables_dir))
+
+
 def build_provider_dimension(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Write staged providers, CRM rows, the conformed table, profile history and the dimension.
 
