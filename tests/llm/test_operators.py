@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import textwrap
 from collections import Counter
 
@@ -148,25 +149,48 @@ def test_token_counts_of_random_strings(model_file):
 def test_segmentations_equal_enumeration(model_file):
     pieces = piece_lattice.Lattice(model_file, 4)
 
-    def every(word, ids=(), score=0.0):
+    def every(word, ids=(), score=0):
         if not word:
             yield score, ids
         for end in range(1, len(word) + 1):
-            piece = pieces.pieces.get(word[:end]) or (pieces.raw(word[0]) if end == 1 else None)
-            if piece:
-                yield from every(word[end:], ids + piece[1], score + piece[0])
-
-    for word in ("▁thing", "▁anon", "▁日é", "▁▁x", "▁a\n"):
-        best = sorted(every(word), key=lambda s: -s[0])[:4]
-        assert [s for s, _ in pieces.search(word)] == pytest.approx([s for s, _ in best])
-        first = pieces.forward(word)
-        second = best[1][0] if len(best) > 1 else -math.inf
-        assert (first.score, first.loss) == pytest.approx((best[0][0], best[0][0] - second))
-    text = "the thing is on"
-    words = pieces.words(text)
-    losses = sorted(sum(w.score - s for w, (s, _) in zip(words, choice, strict=True))
-                    for choice in itertools.product(*[pieces.search(w.text.replace(" ", "▁")) for w in words]))
-    assert [loss for loss, _ in pieces.alternatives(words)] == pytest.approx(losses[1:4])
+            for start, piece_score, piece_ids in pieces.arcs(word, end):
+                if start == 0:
+                    yield from every(word[end:], ids + piece_ids, score + piece_score)
+
+    text = "the thing is on 日é  x anon a\n weighing"
+    words = re.findall(" +[^ ]*", " " + text)
+    pieces.learn([words])
+    for word in words:
+        best = sorted(every(word.replace(" ", "▁")), key=lambda s: -s[0])[:4]
+        found = pieces.search(word.replace(" ", "▁"))
+        assert [s for s, _ in found] == [s for s, _ in best]
+        assert set(found) <= set(every(word.replace(" ", "▁"))) and len(set(found)) == len(found)
+        known = pieces.known[word]
+        assert known.score == best[0][0] and (known.score, tuple(np.frombuffer(known.best, np.int32).tolist())) in every(word.replace(" ", "▁"))
+        assert len(best) == 1 or known.loss == best[0][0] - best[1][0]
+    short = words[:4]
+    losses = sorted(sum(pieces.known[w].score - s for w, (s, _) in zip(short, choice, strict=True))
+                    for choice in itertools.product(*[pieces.search(w.replace(" ", "▁")) for w in short]))
+    assert [loss for loss, _ in pieces.alternatives(short, np.array([pieces.known[w].loss for w in short]))] == losses[1:4]
+
+
+def test_ids_are_the_models_own(documents, model_file):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=model_file)
+    encoded = rows_by_id(piece_lattice.encode_pieces(documents, model_file))
+    assert {i: r.ids for i, r in encoded.items()} == {i: model.encode(text) for i, text in texts_of(documents).items()}
+
+
+@pytest.mark.parametrize("word", ["x" * 100_000, "thing日" * 15_000])
+def test_very_long_words_take_little_memory(model_file, word):
+    pieces = piece_lattice.Lattice(model_file, 4)
+    tracemalloc.start()
+    pieces.learn([[" " + word]])
+    assert len(pieces.alternatives([" " + word], np.array([0]))) == 3
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500_000_000
 
 
 def test_decoding_restores_texts(documents, model_file):
