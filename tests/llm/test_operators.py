@@ -15,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from pulsevault.llm import (
+    bitmaps,
     decontamination,
     jaccard_join,
     license_scan,
@@ -377,3 +378,11 @@ def test_null_ids_and_repeated_rows_do_not_fail(documents, labels, model_file):
         quality_rules.judge_quality(odd), quality_ranking.score_quality(odd, labels), toxicity.score_toxicity(odd, labels),
     ):
         assert result.count() == 40, result.columns
+
+
+def test_bitmaps_of_many_values_stay_sparse(spark):
+    assert bitmaps.bits_for(600_000_000) > bitmaps.bits_for(60_000_000) >= 60_000_000
+    values = np.arange(0, 1 << 27, 1 << 10)
+    bitmap = bitmaps.bitmap_of(spark.range(0, 1 << 27, 1 << 10), "id", 1 << 27)
+    assert bitmaps.holds(bitmap, values).all()
+    assert not bitmaps.holds(bitmap, values + 1).any()
