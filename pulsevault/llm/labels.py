@@ -11,8 +11,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_labels(labels: DataFrame, label: str, at_most: int) -> DataFrame:
-    """(doc_id, label) of up to ``at_most`` labelled documents outside the held-out fold, chosen by a hash of their id."""
+def training_labels(labels: DataFrame, label: str, at_most: int | None = None) -> DataFrame:
+    """(doc_id, label) of all labelled documents outside the held-out fold, or of ``at_most`` chosen by a hash of their id."""
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = known.groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
-    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    return chosen if at_most is None else chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)

@@ -6,8 +6,8 @@ difference of their scores. Labelled documents yield the preference pairs (each
 before some poor ones), and the fit minimises the logistic loss over the pairs' feature
 differences. The share of poor labels then sets the score quantile that serves as threshold.
 
-At most ``MOST_LABELS`` labelled rows are used, so the fit itself is small; statistics
-and scores cover every document.
+Every labelled document outside the held-out fold is learned from. They are dealt into blocks of about
+``BLOCK`` rows; Spark fits each block by itself, and the model is the mean of the blocks' coefficients.
 
 Odd input: null and empty texts have no words and all their shares are zero; they are scored
 like any other. Without labels of both kinds every score is the threshold itself.
@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ from pulsevault.llm.quality_rules import text_counts
 from pulsevault.operators.sinks import materialize
 from pulsevault.sources.tables import read_table
 
-MOST_LABELS = 20_000
+#: Labelled documents that are fitted together.
+BLOCK = 20_000
 #: Poor documents that each good one is paired with.
 RIVALS = 5
 #: Weight of the squared coefficients in the loss, per pair.
@@ -70,24 +72,47 @@ def fit_preferences(good: np.ndarray, poor: np.ndarray, rivals: int = RIVALS, sh
     return weights
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) -> DataFrame:
+def fit_blocks(examples: DataFrame, names: list[str], centre: np.ndarray, scale: np.ndarray, blocks: int) -> np.ndarray:
+    """Mean of the coefficients that ``blocks`` parts of ``examples`` yield, weighted by their rows."""
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("doc_id")
+        x, good = (rows[names].to_numpy(float) - centre) / scale, rows["label"].to_numpy() == 1
+        usable = good.any() and not good.all()
+        weights = fit_preferences(x[good], x[~good]) if usable else np.zeros(len(names))
+        return pd.DataFrame({"n": [len(rows) if usable else 0], "weights": [weights.tolist()]})
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    fits = examples.groupBy(block.alias("block")).applyInPandas(fit, "n long, weights array<double>").where("n > 0").toPandas()
+    return np.average(np.stack(fits["weights"]), axis=0, weights=fits["n"]) if len(fits) else np.zeros(len(names))
+
+
+def _linear(weights: np.ndarray, centre: np.ndarray, names: list[str]) -> Column:
+    return sum((float(w) * (F.col(n) - float(c)) for n, w, c in zip(names, weights, centre, strict=True)), F.lit(0.0))
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, block_rows: int = BLOCK) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted for every document.
 
     ``labels`` has doc_id and quality (1: good). The held-out fold is never learned from.
     """
     statistics = features()
+    names = list(statistics)
     counts = materialize(text_counts(documents, keep=("doc_id",)).select("doc_id", *[c.alias(n) for n, c in statistics.items()]))
-    chosen = training_labels(labels, "quality", most_labels)
-    rows = counts.join(F.broadcast(chosen), "doc_id").select("label", *statistics).orderBy("doc_id").toPandas()
-    x, good = rows[list(statistics)].to_numpy(float), rows["label"].to_numpy() == 1
-    weights, centre, cut, spread = np.zeros(len(statistics)), np.zeros(len(statistics)), 0.0, 1.0
-    if good.any() and not good.all():
-        centre, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
-        weights = fit_preferences((x[good] - centre) / scale, (x[~good] - centre) / scale) / scale
-        scores = (x - centre) @ weights
-        cut = float(np.quantile(scores, 1 - good.mean()))
-        spread = max(1.0, float(np.abs(scores - cut).max()) / 30)
-    raw = sum((float(w) * (F.col(n) - float(c)) for n, w, c in zip(statistics, weights, centre, strict=True)), F.lit(0.0))
+    examples = materialize(counts.join(training_labels(labels, "quality"), "doc_id"))
+    total = examples.agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("good"),
+                         *[F.avg(n).alias(f"avg_{n}") for n in names], *[F.stddev_pop(n).alias(f"std_{n}") for n in names]).first()
+    weights, centre, cut, spread = np.zeros(len(names)), np.zeros(len(names)), 0.0, 1.0
+    if 0 < total.good < total.n:
+        centre = np.array([total[f"avg_{n}"] for n in names])
+        scale = np.maximum([total[f"std_{n}"] for n in names], 1e-3)
+        weights = fit_blocks(examples, names, centre, scale, max(1, round(total.n / block_rows))) / scale
+        scores = examples.select(_linear(weights, centre, names).alias("score"))
+        found = scores.agg(F.percentile_approx("score", 1 - total.good / total.n, 100_000).alias("cut"),
+                           F.min("score").alias("least"), F.max("score").alias("most")).first()
+        cut = found.cut
+        spread = max(1.0, max(found.most - cut, cut - found.least) / 30)
+    raw = _linear(weights, centre, names)
     shifted = (raw - cut) / spread + math.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE))
     scored = counts.select("doc_id", (1 / (1 + F.exp(-shifted))).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",

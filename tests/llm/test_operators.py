@@ -386,3 +386,13 @@ def test_bitmaps_of_many_values_stay_sparse(spark):
     bitmap = bitmaps.bitmap_of(spark.range(0, 1 << 27, 1 << 10), "id", 1 << 27)
     assert bitmaps.holds(bitmap, values).all()
     assert not bitmaps.holds(bitmap, values + 1).any()
+
+
+def test_quality_is_learned_from_every_label(documents, labels, monkeypatch):
+    learned = []
+    fit_blocks = quality_ranking.fit_blocks
+    monkeypatch.setattr(quality_ranking, "fit_blocks", lambda examples, names, centre, scale, blocks: (
+        learned.append((examples.count(), blocks)), fit_blocks(examples, names, centre, scale, blocks))[1])
+    quality_ranking.score_quality(documents, labels, block_rows=10).count()
+    usable = labels.where("quality is not null and crc32(cast(doc_id as string)) % 5 != 0").join(documents, "doc_id").count()
+    assert learned == [(usable, max(1, round(usable / 10)))]
