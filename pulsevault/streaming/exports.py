@@ -31,6 +31,14 @@ def _logged_files(spark: SparkSession, log_path: str) -> set[str]:
             .select("file_name").distinct().collect()}
 
 
+def _files_with_rows(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Names of the files that hold more than a header."""
+    if not paths:
+        return set()
+    lines = spark.read.text(paths).groupBy(F.col("_metadata.file_name").alias("file_name")).count()
+    return {r.file_name for r in lines.where("count > 1").collect()}
+
+
 def _load_batch(watch_dir: str, raw_path: str, log_path: str, archive_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -43,15 +51,17 @@ def _load_batch(watch_dir: str, raw_path: str, log_path: str, archive_dir: str):
         fresh = {n for n, _, _ in fs.list_files_recursive(spark, watch_dir)} - logged
         manifest = file_manifest(spark, watch_dir, fresh).collect() if fresh else []
         now = dt.datetime.now(dt.timezone.utc)
-        rows = []
+        filled = _files_with_rows(spark, [f.path for f in manifest if f.file_name not in counts and f.size_bytes])
+        rows, done = [], []
         for f in manifest:
             in_batch = f.file_name in counts
             # A file without rows never appears in a batch; log it once it has landed.
-            empty = not in_batch and (f.size_bytes == 0 or spark.read.text(f.path).count() <= 1)
+            empty = not in_batch and f.file_name not in filled
             if in_batch or empty:
                 rows.append((f.file_name, f.md5_base64, f"batch-{batch_id}", "SUCCESS",
                              int(counts.get(f.file_name, 0)), now, None))
-                fs.copy_file(spark, f.path, archive_dir)
+                done.append((f.path, f"{archive_dir}/{f.file_name}"))
+        fs.copy_files(spark, done)
         if rows:
             spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
                 f"{log_path}/batch={batch_id:012d}")
