@@ -91,6 +91,17 @@ def _linear(weights: np.ndarray, centre: np.ndarray, names: list[str]) -> Column
     return sum((float(w) * (F.col(n) - float(c)) for n, w, c in zip(names, weights, centre, strict=True)), F.lit(0.0))
 
 
+def _threshold(scores: DataFrame, poor: int, n: int) -> tuple[float, float, float]:
+    """A value between the ``poor`` lowest of ``n`` scores and the rest, and the least and greatest score."""
+    # Half a row less, so that rounding can't pick the next score.
+    found = scores.agg(F.percentile_approx("score", (poor - 0.5) / n, 100_000).alias("below"),
+                       F.min("score").alias("least"), F.max("score").alias("most")).first()
+    rest = scores.agg(F.count_if(F.col("score") <= found.below).alias("n"),
+                      F.min(F.when(F.col("score") > found.below, F.col("score"))).alias("next")).first()
+    gap = rest.next - found.below if rest.n <= poor and rest.next is not None else 0.0
+    return found.below + gap * (1 - poor / n), found.least, found.most
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, block_rows: int = BLOCK) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted for every document.
 
@@ -108,10 +119,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, block_rows: int = BLO
         scale = np.maximum([total[f"std_{n}"] for n in names], 1e-3)
         weights = fit_blocks(examples, names, centre, scale, max(1, round(total.n / block_rows))) / scale
         scores = examples.select(_linear(weights, centre, names).alias("score"))
-        found = scores.agg(F.percentile_approx("score", 1 - total.good / total.n, 100_000).alias("cut"),
-                           F.min("score").alias("least"), F.max("score").alias("most")).first()
-        cut = found.cut
-        spread = max(1.0, max(found.most - cut, cut - found.least) / 30)
+        cut, least, most = _threshold(scores, total.n - total.good, total.n)
+        spread = max(1.0, max(most - cut, cut - least) / 30)
     raw = _linear(weights, centre, names)
     shifted = (raw - cut) / spread + math.log(THRESHOLD_SCORE / (1 - THRESHOLD_SCORE))
     scored = counts.select("doc_id", (1 / (1 + F.exp(-shifted))).alias("score"))
