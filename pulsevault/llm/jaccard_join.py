@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsevault.llm.bitmaps import bitmap_of, holds
-from pulsevault.llm.cleanup import drop_finished_shuffles
+from pulsevault.llm.cleanup import drop_finished_shuffles, frees_intermediates
 from pulsevault.llm.components import connected_components
 from pulsevault.llm.texts import hash_words, mixed, shingle_sets, text_slices, word_table
 from pulsevault.operators.sinks import materialize
@@ -322,6 +322,8 @@ def shingle_clusters(documents: DataFrame, described: DataFrame, words: int, sim
         met = left.join(shared, ["shingle", "step"])
         enough = met.groupBy("set_key", "step").agg(F.count("*").alias("count"), F.first("needed").alias("needed"))
         left = materialize(met.join(enough.where("count >= needed").select("set_key", "step"), ["set_key", "step"]))
+    del shared, met, enough
+    drop_finished_shuffles(documents.sparkSession)
     nodes = left.select("shingle", "step", "set_key", F.xxhash64("set_key", "step").alias("a"))
     first = nodes.groupBy("shingle", "step").agg(F.min("a").alias("b"))
     clusters = connected_components(nodes.join(first, ["shingle", "step"]).select("a", "b"))
@@ -329,6 +331,7 @@ def shingle_clusters(documents: DataFrame, described: DataFrame, words: int, sim
         "set_key", F.col("component").alias("cluster"))
 
 
+@frees_intermediates
 def near_duplicate_groups(documents: DataFrame, words: int = 5, similarity: str = "0.8") -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 

@@ -1,8 +1,15 @@
 """The whole pipeline on small tables."""
 
+import os
 import random
 
+import pytest
+
 import corpus_pipeline
+from pulsevault.llm.jaccard_join import near_duplicate_groups
+from pulsevault.llm.quality_rules import judge_quality
+from pulsevault.llm.suffix_dedup import repeated_spans
+from pulsevault.session import work_root
 
 WORDS = [a + b for a in ("ba", "co", "di", "fu", "ge", "li", "mo") for b in ("ma", "no", "pe", "ri", "su", "ta", "ve")]
 
@@ -26,3 +33,27 @@ def test_every_stage_takes_effect(spark, scratch):
     assert sorted(found) == [*range(12), 24, 25]
     pieces = {r.doc_id: r.n_pieces for r in encoded.collect()}
     assert pieces[25] < pieces[24] * 0.9
+
+
+def intermediates(spark):
+    folder = f"{work_root(spark)}/pulsevault/intermediate"
+    return set(os.listdir(folder)) if os.path.exists(folder) else set()
+
+
+@pytest.mark.parametrize("step", [judge_quality, near_duplicate_groups, repeated_spans])
+def test_a_step_leaves_only_its_result_on_disk(spark, step):
+    texts = [made_up(i // 2) + " end" * (i % 2) for i in range(20)]
+    documents = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    before = intermediates(spark)
+    assert step(documents).count()
+    assert len(intermediates(spark) - before) == 1
+
+
+def test_documents_with_unique_ids_are_not_copied_for_their_keys(spark):
+    before = intermediates(spark)
+    unique = spark.createDataFrame([(7, "b"), (3, "a")], "doc_id long, text string")
+    assert {r.doc_id: r[corpus_pipeline.ROW] for r in corpus_pipeline.with_row_keys(unique).collect()} == {7: 7, 3: 3}
+    assert intermediates(spark) == before
+    for ids in ([3, 3], [3, None]):
+        rows = corpus_pipeline.with_row_keys(spark.createDataFrame([(i, "a") for i in ids], "doc_id long, text string"))
+        assert len({r[corpus_pipeline.ROW] for r in rows.collect()}) == 2
