@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from pulsevault.plans import dashboards
 from pulsevault.plans.history import RISK_COLUMNS, risk_history
+from pulsevault.plans.marts import approx_orders_per_provider
 
 
 def test_empty_history_gives_one_kpi_row(spark, sf001):
@@ -49,3 +50,14 @@ def test_metrics_pivot_and_sort_on_built_rows(spark):
     out = metrics(df, ["period_month"], ["overall_churn_rate"], pivot=("cycle_length_months", [3, 6, 9]),
                   sorts=["period_month"]).collect()
     assert [(r["3"], r["6"], r["9"]) for r in out] == [(0.5, 0.0, None), (None, 0.0, None)]
+
+
+def test_order_estimates_are_close_and_take_memory_by_orders(spark):
+    # Provider k has k * k orders, each twice; the null order does not count.
+    fact = spark.range(1, 121).selectExpr("id provider", "explode(sequence(0, 2 * id * id)) n").selectExpr(
+        "concat('D', provider) provider_id", "if(n = 0, null, concat(provider, '-', n div 2 * 2)) order_id", "provider")
+    exact = {r.provider_id: r.n for r in fact.groupBy("provider_id").agg(F.countDistinct("order_id").alias("n")).collect()}
+    found = approx_orders_per_provider(fact)
+    assert all(abs(r.approx_orders - exact[r.provider_id]) <= max(2, 0.05 * exact[r.provider_id]) for r in found.collect())
+    # Sketches of changing size, which are sorted to disk when there are many, not a full one for each provider in a hash map.
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().executedPlan().toString()
