@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from pulsevault.llm.texts import mixed
 from pulsevault.llm.token_counts import PRE_TOKEN, SPACE, default_model, load_model
@@ -114,16 +114,13 @@ class Lattice:
         self.n_best = n_best
         #: Score and id of each piece.
         self.pieces: dict[str, tuple[int, int]] = {}
-        self.bytes = [b""] * self.model.vocab_size()
         self.byte_ids = [0] * 256
         for i in range(self.model.vocab_size()):
             piece = self.model.id_to_piece(i)
             if self.model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes[i] = bytes([int(piece[3:5], 16)])
             elif not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_unused(i)):
                 self.pieces[piece] = round(scores[i] * UNIT), i
-                self.bytes[i] = piece.replace(SPACE, " ").encode()
         # A character of one byte, such as a line end, is one byte piece and needs no special case.
         for byte in range(128):
             self.pieces.setdefault(chr(byte), (round(BYTE_SCORE * UNIT), self.byte_ids[byte]))
@@ -308,18 +305,29 @@ def _small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield batch.slice(start)
 
 
+@cache
+def piece_bytes(model_file: str) -> list[bytes]:
+    """What every piece stands for in a text; special pieces stand for nothing."""
+    model = load_model(model_file)
+    pieces = [b""] * model.vocab_size()
+    for i in range(model.vocab_size()):
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            pieces[i] = bytes([int(piece[3:5], 16)])
+        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            pieces[i] = piece.replace(SPACE, " ").encode()
+    return pieces
+
+
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """Add ``text``, decoded from ``ids``, to the other columns of ``encoded``."""
+    """Add ``text``, decoded from ``ids``, to the other columns of ``encoded``, which stay where they are."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = lattice(model_file, 1).bytes
-        for batch in batches:
-            texts = [b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist()))[1:].decode(errors="replace")
-                     if ids.is_valid else None for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
+    def decode(column: pa.Array) -> pa.Array:
+        pieces = piece_bytes(model_file)
+        return pa.array([b"".join(map(pieces.__getitem__, ids.values.to_numpy().tolist()))[1:].decode(errors="replace")
+                         if ids.is_valid else None for ids in column], pa.string())
 
-    others = encoded.drop("text")
-    return others.mapInArrow(decode, StructType([*others.schema.fields, StructField("text", StringType())]))
+    return encoded.drop("text").withColumn("text", F.arrow_udf(decode, StringType())("ids"))
 
 
 def encode_and_decode(documents: DataFrame, model_file: str, n_best: int = 4) -> DataFrame:

@@ -199,6 +199,13 @@ def test_decoding_restores_texts(documents, model_file):
     assert {i: r.text for i, r in rows_by_id(piece_lattice.decode_pieces(encoded, model_file)).items()} == texts_of(documents)
 
 
+def test_decoding_passes_only_ids_to_python(spark, model_file):
+    encoded = piece_lattice.encode_pieces(spark.createDataFrame([(1, "two words")], "doc_id long, text string"), model_file)
+    # Python workers can't take such intervals.
+    decoded = piece_lattice.decode_pieces(encoded.selectExpr("*", "make_interval(0, 1) AS other"), model_file)
+    assert [tuple(r) for r in decoded.selectExpr("text", "cast(other AS string)").collect()] == [("two words", "1 months")]
+
+
 def test_quality_counts(documents):
     found = rows_by_id(quality_rules.judge_quality(documents))
     for i, text in texts_of(documents).items():
